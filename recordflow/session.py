@@ -38,3 +38,10 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
 def table_path(root: str, name: str) -> str:
     """The Parquet file or folder of table ``name`` in folder ``root``."""
     return posixpath.join(root.rstrip("/"), f"{name}.parquet")
+
+
+def dataset_key(root: str) -> str:
+    """A short stable name for an input folder, to keep per-dataset state apart."""
+    import hashlib
+
+    return hashlib.sha1(posixpath.normpath(root).encode("utf-8")).hexdigest()[:12]

@@ -24,7 +24,7 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, float):
-        return ("f", round(v, 6) if math.isfinite(v) else v)
+        return ("f", float(f"{v:.9g}") if math.isfinite(v) else v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
