@@ -73,17 +73,21 @@ def access_log_fields(value: Column | str = "value") -> dict[str, Column]:
 def access_log_instant(time_token: Column, zone_token: Column) -> Column:
     """UTC instant (timestamp_ntz) of '[dd/Mon/yyyy:HH:MM:SS' and '+hhmm]' tokens.
 
-    Local time minus the zone offset; null when either token is malformed.
+    Local time minus the zone offset; null when either token is malformed or
+    names an impossible date. Independent of the session time zone.
     """
     well_formed = time_token.rlike(_TIME_TOKEN) & zone_token.rlike(_ZONE_TOKEN)
-    local = F.try_to_timestamp(F.substring(time_token, 2, 20), F.lit("dd/MMM/yyyy:HH:mm:ss"))
-    local_ntz = F.to_timestamp_ntz(F.date_format(local, "yyyy-MM-dd HH:mm:ss"))
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(time_token, start, length).cast("int")
+
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.substring(time_token, 5, 3)).cast("int")
+    local = F.try_make_timestamp_ntz(part(9, 4), month, part(2, 2), part(14, 2), part(17, 2), part(20, 2))
     sign = F.when(F.substring(zone_token, 1, 1) == "-", -1).otherwise(1)
     minutes = sign * (
         F.substring(zone_token, 2, 2).cast("int") * 60 + F.substring(zone_token, 4, 2).cast("int")
     )
-    instant = F.timestampadd("MINUTE", -minutes, local_ntz)
-    return F.when(well_formed, instant)
+    return F.when(well_formed, F.timestamp_add("MINUTE", -minutes, local))
 
 
 # ------------------------------------------------------------------- traffic
@@ -140,6 +144,8 @@ def phone_prefix_bucket(phone: Column | str) -> Column:
 # ---------------------------------------------------------------- app log
 
 _ENTRY = r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}) ([^ ]+) \[([^\]]*)\]"
+# An entry followed by the ' - ' that separates the message.
+_ENTRY_WITH_MESSAGE = _ENTRY + " - "
 
 
 def app_log_fields(value: Column | str = "value") -> dict[str, Column]:
@@ -147,6 +153,7 @@ def app_log_fields(value: Column | str = "value") -> dict[str, Column]:
 
     An entry line starts 'YYYY-MM-DD HH:MM:SS,mmm LEVEL [logger]'; other lines
     (stack-trace continuations) have ``is_entry`` false and null fields.
+    ``is_message_entry`` also requires the ' - ' that opens the message.
     ``message`` is the text after the first ' - '.
     """
     v = _col(value)
@@ -154,6 +161,7 @@ def app_log_fields(value: Column | str = "value") -> dict[str, Column]:
     dash = F.instr(v, " - ")
     return {
         "is_entry": is_entry,
+        "is_message_entry": v.rlike(_ENTRY_WITH_MESSAGE),
         "level": F.when(is_entry, F.regexp_extract(v, _ENTRY, 2)),
         "logger": F.when(is_entry, F.regexp_extract(v, _ENTRY, 3)),
         "message": F.when(is_entry & (dash > 0), F.substring(v, dash + 3, 1 << 30)),

@@ -15,7 +15,7 @@ import json
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -183,3 +183,34 @@ def _runs(keys: list[str]):
             run_key, run_n = k, 1
     if run_n:
         yield run_key, run_n
+
+
+def fill_forward_in_chunks(
+    df: DataFrame,
+    group: str,
+    position: str,
+    value: Column,
+    name: str,
+    chunk: int = 8 << 20,
+) -> DataFrame:
+    """Add ``name``: the latest non-null ``value`` at or before each row of its group.
+
+    Rows are ordered by the numeric ``position`` (a byte offset, say) inside
+    ``group`` (a file). A window over a whole group would put one huge file in
+    one task, so positions are cut into chunks of ``chunk`` units: the fill
+    runs inside each (group, chunk), and a chunk that starts without a value
+    takes the last value of the chunks before it, from a summary table of one
+    row per chunk.
+    """
+    chunked = df.withColumn("_chunk", F.floor(F.col(position) / chunk)).withColumn("_v", value)
+    inside = Window.partitionBy(group, "_chunk").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    filled = chunked.withColumn("_local", F.last("_v", ignorenulls=True).over(inside))
+    summary = chunked.groupBy(group, "_chunk").agg(
+        F.max_by("_v", F.when(F.col("_v").isNotNull(), F.col(position))).alias("_chunk_last")
+    )
+    before = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        group, "_chunk", F.last("_chunk_last", ignorenulls=True).over(before).alias("_carry")
+    )
+    out = filled.join(carry, [group, "_chunk"], "left")
+    return out.withColumn(name, F.coalesce("_local", "_carry")).drop("_chunk", "_v", "_local", "_carry")
