@@ -15,8 +15,12 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder of the session; fails when there is none.
+
+    That is ``spark.checkpoint.dir`` as configured, or else the folder given
+    to ``SparkContext.setCheckpointDir``.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs need a shared folder for their outputs "
