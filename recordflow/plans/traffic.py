@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.records import traffic_fields
 from recordflow.operators import traffic as T
-from recordflow.session import work_path
+from recordflow.session import dataset_key, work_path
 from recordflow.sinks.text import delimited_line, write_bucketed, write_delimited, write_lines
 from recordflow.sources.tables import read_table
 
@@ -254,3 +254,61 @@ def traffic_record_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def approx_traffic_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, p90 and p99 of bytes per record by prefix bucket."""
     return T.bytes_quantiles(T.valid_records(_raw(spark, root)))
+
+
+def _add_phone_totals(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+    if current is None:
+        return updates
+    return current.unionByName(updates).groupBy("phone").agg(
+        F.sum("up").cast("long").alias("up"), F.sum("down").cast("long").alias("down")
+    )
+
+
+def merge_traffic_batch(spark: SparkSession, table: str, batch_id: str, raw: DataFrame) -> bool:
+    """Add one batch of raw traffic records to the per-phone totals table at ``table``.
+
+    Existing phones have their sums increased and new phones are inserted;
+    bad records go to ``<table>_quarantine/<batch>``. A batch id already
+    merged is skipped, so rerunning a batch changes nothing. Copies of a
+    record must lie in the same batch (batches are whole files).
+    """
+    from recordflow.operators.snapshots import SnapshotTable
+
+    t = SnapshotTable(spark, table)
+    if batch_id in t.applied_batches():
+        return False
+    recs = _parsed_once(raw)
+    bad = recs.where(F.col("reason").isNotNull()).select("file", "offset", "value", "reason")
+    bad.write.mode("overwrite").parquet(f"{table}_quarantine/{dataset_key(batch_id)}")
+    sums = recs.where(F.col("reason").isNull()).groupBy("phone").agg(
+        F.sum("up").cast("long").alias("up"), F.sum("down").cast("long").alias("down")
+    )
+    merged = t.merge(batch_id, sums, _add_phone_totals)
+    recs.unpersist()
+    return merged
+
+
+def read_phone_totals(spark: SparkSession, table: str) -> DataFrame:
+    """(phone, up, down, total) of a per-phone totals table."""
+    from recordflow.operators.snapshots import SnapshotTable
+
+    rows = SnapshotTable(spark, table).read()
+    if rows is None:
+        return spark.createDataFrame([], "phone string, up bigint, down bigint, total bigint")
+    return rows.select("phone", "up", "down", (F.col("up") + F.col("down")).alias("total"))
+
+
+def traffic_totals_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Per-phone totals kept current by merging two batches of traffic files.
+
+    Batch 1 is the files whose name carries a date from 20260301 to
+    20260304, batch 2 all other files; batch 1 loads the empty table and
+    batch 2 is merged into it. Returns the table afterwards.
+    """
+    path = table or work_path(spark, "traffic_totals_upsert", dataset_key(root))
+    raw = _raw(spark, root)
+    day = F.regexp_extract("file", r"(20[0-9]{6})", 1)
+    first = (day >= F.lit("20260301")) & (day <= F.lit("20260304"))
+    merge_traffic_batch(spark, path, "files dated 20260301-20260304", raw.where(first))
+    merge_traffic_batch(spark, path, "other files", raw.where(~first))
+    return read_phone_totals(spark, path)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from oracle import assert_matches_sql, duck_rows
 from recordflow.operators import traffic as T
+from recordflow.operators.snapshots import SnapshotTable
 from recordflow.plans import traffic as P
 
 ORACLE_CASES = [
@@ -67,3 +68,13 @@ def test_quantiles_within_rank_tolerance(spark):
 def test_top_per_bucket_uses_group_limit_before_shuffle(spark):
     plan = P.traffic_top_phones_per_bucket(spark, data_dir())._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan or "Window" in plan
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_totals_upsert_equals_totals_and_rerun_is_noop(spark, scratch, sf):
+    root = data_dir(sf)
+    table = scratch + "/totals"
+    assert_matches_sql(P.traffic_totals_upsert(spark, root, table), P.TRAFFIC_TOTALS_SQL, root)
+    versions = len(SnapshotTable(spark, table).versions())
+    assert_matches_sql(P.traffic_totals_upsert(spark, root, table), P.TRAFFIC_TOTALS_SQL, root)
+    assert len(SnapshotTable(spark, table).versions()) == versions == 2
