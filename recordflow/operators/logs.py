@@ -2,7 +2,8 @@
 
 Line tables are (file, offset, value); rows equal in (file, offset) are
 copies of one line. Each operator projects the parsed fields it needs and
-then removes copies, so the de-duplicating shuffle stays narrow.
+then removes copies with a hash ``distinct`` (copies agree in every derived
+column), so the de-duplicating shuffle stays narrow and needs no sort.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def access_lines(raw: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()
             cols.append(access_log_instant(p["time_token"], p["zone_token"]).alias("instant"))
         else:
             cols.append(p[f].alias(f))
-    return raw.select(*cols).dropDuplicates(LINE_KEY)
+    return raw.select(*cols).distinct()
 
 
 def field_filter(raw: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def regex_match_counts(raw: DataFrame, pattern: str) -> DataFrame:
     Matches are counted over distinct (file, offset) lines, most frequent
     first, ties by match text; ranks cover every distinct match.
     """
-    lines = raw.select("file", "offset", "value").dropDuplicates(LINE_KEY)
+    lines = raw.select("file", "offset", "value").distinct()
     matches = lines.select(F.explode(F.regexp_extract_all("value", F.lit(pattern), 0)).alias("match"))
     counts = matches.groupBy("match").agg(F.count(F.lit(1)).alias("count"))
     ranked = with_global_position(counts, [F.desc("count"), F.asc("match")], "rank")
@@ -143,7 +144,7 @@ def app_entries(raw: DataFrame) -> DataFrame:
     """Distinct entry lines with (file, offset, level, logger)."""
     p = app_log_fields("value")
     lines = raw.select(*LINE_KEY, p["is_entry"].alias("is_entry"), p["level"].alias("level"), p["logger"].alias("logger"))
-    return lines.dropDuplicates(LINE_KEY).where("is_entry")
+    return lines.distinct().where("is_entry")
 
 
 def level_counts(raw: DataFrame) -> DataFrame:
@@ -169,7 +170,7 @@ def error_traces(raw: DataFrame, level: str = "ERROR") -> DataFrame:
     lines = raw.select(
         *LINE_KEY, "value", p["is_message_entry"].alias("entry"), p["level"].alias("level"),
         p["logger"].alias("logger"), p["message"].alias("message"),
-    ).dropDuplicates(LINE_KEY)
+    ).distinct()
     owned = fill_forward_in_chunks(
         lines.select(*LINE_KEY, "value", "entry", "level"),
         "file", "offset",

@@ -28,7 +28,7 @@ def parse_records(raw: DataFrame, fields: Sequence[str], keep: Sequence[str] = (
     parsed = traffic_fields("value")
     cols = [F.col(c) for c in RECORD_KEY] + [F.col(c) for c in keep if c not in RECORD_KEY]
     cols += [parsed[f].alias(f) for f in fields]
-    return raw.select(*cols).dropDuplicates(list(RECORD_KEY))
+    return raw.select(*cols).distinct()
 
 
 def valid_records(raw: DataFrame, fields: Sequence[str] = ("phone", "up", "down")) -> DataFrame:

@@ -140,7 +140,7 @@ def _parsed_once(raw: DataFrame) -> DataFrame:
         p["up"].alias("up"),
         p["down"].alias("down"),
         p["reason"].alias("reason"),
-    ).dropDuplicates(["file", "offset"])
+    ).distinct()
     return recs.persist(StorageLevel.DISK_ONLY)
 
 

@@ -13,9 +13,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def distinct_records(df: DataFrame, key=("file", "offset")) -> DataFrame:
-    """One row per ``key``: rows equal in their key are copies of one record.
-
-    Project to the columns a job needs before calling this, so the shuffle
-    that removes copies carries only those columns.
+    """One row per ``key`` where rows equal in their key are whole copies.
+
+    Columns computed from a copy are equal too, so removing copies is a
+    plain ``distinct`` over the projected columns, which must include
+    ``key``. That runs as a hash aggregate; ``dropDuplicates(key)`` would
+    carry the other columns as ``first()`` buffers and fall back to a
+    sort-based aggregate for string and array columns. Project to the
+    columns a job needs first, so the shuffle carries only those.
     """
-    return df.dropDuplicates(list(key))
+    missing = [k for k in key if k not in df.columns]
+    if missing:
+        raise ValueError(f"distinct_records needs the key columns {missing}")
+    return df.distinct()
