@@ -37,6 +37,37 @@ def delimited_line(columns: Sequence[Column | str], sep: str = "\t", null: str =
     return F.concat_ws(sep, *parts)
 
 
+def template_line(template: str, null: str = NULL_TEXT) -> Column:
+    """One text line from a template with ``{column}`` placeholders.
+
+    ``'{phone}\tup:{up}\tdown:{down}'`` gives a line per row; ``{{`` and
+    ``}}`` stand for literal braces and a null prints as ``null``. The line
+    is a plain ``concat`` of literals and columns, so it stays in generated
+    code.
+    """
+    parts: list[Column] = []
+    text: list[str] = []
+    i = 0
+    while i < len(template):
+        ch = template[i]
+        if template.startswith("{{", i) or template.startswith("}}", i):
+            text.append(ch)
+            i += 2
+        elif ch == "{":
+            end = template.index("}", i)
+            if text:
+                parts.append(F.lit("".join(text)))
+                text = []
+            parts.append(F.coalesce(F.col(template[i + 1:end]).cast("string"), F.lit(null)))
+            i = end + 1
+        else:
+            text.append(ch)
+            i += 1
+    if text:
+        parts.append(F.lit("".join(text)))
+    return F.concat(*parts) if parts else F.lit("")
+
+
 def write_lines(
     df: DataFrame,
     out: str,
@@ -73,6 +104,11 @@ def write_delimited(
     write_lines(df, out, delimited_line(cols, sep), codec=codec, partition_by=partition_by)
 
 
+def write_template(df: DataFrame, out: str, template: str, **kw) -> None:
+    """Write one ``template_line`` per row, replacing ``out``."""
+    write_lines(df, out, template_line(template), **kw)
+
+
 def write_compressed(df: DataFrame, out: str, codec: str = "bzip2", **kw) -> None:
     """``write_delimited`` with the output compressed by ``codec``."""
     write_delimited(df, out, codec=codec, **kw)

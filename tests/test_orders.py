@@ -69,3 +69,13 @@ def test_upsert_rerun_changes_nothing(spark, scratch):
     first = sorted(tuple(r) for r in P.products_dimension_upsert(spark, data_dir(), scratch + "/t").collect())
     again = sorted(tuple(r) for r in P.products_dimension_upsert(spark, data_dir(), scratch + "/t").collect())
     assert first == again
+
+
+def test_template_lines(spark, scratch):
+    from recordflow.sinks.text import template_line, write_template
+
+    df = spark.createDataFrame([("136", 1, None)], "phone string, up long, down long")
+    line = df.select(template_line("{phone}\tFlow[up:{up}\tdown:{down}] {{x}}").alias("v")).first()["v"]
+    assert line == "136\tFlow[up:1\tdown:null] {x}"
+    write_template(df, scratch + "/t", "{phone}:{up}")
+    assert [r[0] for r in spark.read.text(scratch + "/t").collect()] == ["136:1"]
