@@ -154,7 +154,8 @@ def app_log_fields(value: Column | str = "value") -> dict[str, Column]:
     An entry line starts 'YYYY-MM-DD HH:MM:SS,mmm LEVEL [logger]'; other lines
     (stack-trace continuations) have ``is_entry`` false and null fields.
     ``is_message_entry`` also requires the ' - ' that opens the message.
-    ``message`` is the text after the first ' - '.
+    ``message`` is the text after the first ' - '. ``hour`` is the start of
+    the entry's hour (timestamp_ntz), null when its date or hour is not real.
     """
     v = _col(value)
     is_entry = v.rlike(_ENTRY)
@@ -165,6 +166,13 @@ def app_log_fields(value: Column | str = "value") -> dict[str, Column]:
         "level": F.when(is_entry, F.regexp_extract(v, _ENTRY, 2)),
         "logger": F.when(is_entry, F.regexp_extract(v, _ENTRY, 3)),
         "message": F.when(is_entry & (dash > 0), F.substring(v, dash + 3, 1 << 30)),
+        "hour": F.when(
+            is_entry,
+            F.try_make_timestamp_ntz(
+                F.substring(v, 1, 4).cast("int"), F.substring(v, 6, 2).cast("int"), F.substring(v, 9, 2).cast("int"),
+                F.substring(v, 12, 2).cast("int"), F.lit(0), F.lit(0),
+            ),
+        ),
     }
 
 

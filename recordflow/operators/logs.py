@@ -147,6 +147,26 @@ def app_entries(raw: DataFrame) -> DataFrame:
     return lines.distinct().where("is_entry")
 
 
+def error_rate_hourly(raw: DataFrame, level: str = "ERROR") -> DataFrame:
+    """(hour, logger, entries, errors, error_rate) per hour of the entry's own time.
+
+    Entries are distinct (file, offset) entry lines whose time is a real
+    date and time; ``errors`` counts those whose level is exactly
+    ``level``. The hot logger folds into one row per task and hour before
+    the shuffle.
+    """
+    p = app_log_fields("value")
+    lines = raw.select(
+        *LINE_KEY, p["is_entry"].alias("is_entry"), p["level"].alias("level"), p["logger"].alias("logger"),
+        p["hour"].alias("hour"),
+    ).distinct()
+    entries = lines.where(F.col("is_entry") & F.col("hour").isNotNull())
+    counts = entries.groupBy("hour", "logger").agg(
+        F.count(F.lit(1)).alias("entries"), F.count_if(F.col("level") == level).cast("long").alias("errors")
+    )
+    return counts.withColumn("error_rate", F.col("errors") / F.col("entries"))
+
+
 def level_counts(raw: DataFrame) -> DataFrame:
     """(level, logger, count) of entry lines; continuation lines are not counted."""
     return app_entries(raw).groupBy("level", "logger").agg(F.count(F.lit(1)).alias("count"))

@@ -117,6 +117,17 @@ APP_LOG_LEVEL_COUNTS_SQL = APP_ENTRIES_SQL + """
 SELECT level, logger, CAST(count(*) AS BIGINT) AS count FROM e WHERE is_entry GROUP BY level, logger
 """
 
+APP_LOG_ERROR_RATE_HOURLY_SQL = APP_ENTRIES_SQL + """,
+h AS (
+  SELECT level, logger,
+         date_trunc('hour', try_strptime(substr(value, 1, 19), '%Y-%m-%d %H:%M:%S')) AS hour
+  FROM e WHERE is_entry)
+SELECT CAST(hour AS TIMESTAMP) AS hour, logger, CAST(count(*) AS BIGINT) AS entries,
+       CAST(count(*) FILTER (WHERE level = 'ERROR') AS BIGINT) AS errors,
+       count(*) FILTER (WHERE level = 'ERROR') / count(*) AS error_rate
+FROM h WHERE hour IS NOT NULL GROUP BY hour, logger
+"""
+
 APP_LOG_ROUTE_BY_LEVEL_SQL = """
 SELECT DISTINCT 'info' AS route, value FROM app_log WHERE contains(value, 'INFO')
 UNION ALL
@@ -251,6 +262,14 @@ def app_log_level_counts(spark: SparkSession, root: str) -> DataFrame:
     return L.level_counts(_app(spark, root))
 
 
+def app_log_error_rate_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """ERROR entries against all entries per logger and hour of the entry's time.
+
+    A report for alerting on loggers whose share of errors jumps.
+    """
+    return L.error_rate_hourly(_app(spark, root))
+
+
 def app_log_error_traces(spark: SparkSession, root: str) -> DataFrame:
     """Each ERROR entry with the stack-trace lines that follow it."""
     return L.error_traces(_app(spark, root))

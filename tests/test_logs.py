@@ -18,6 +18,7 @@ ORACLE_CASES = [
     (P.app_log_route_by_level, P.APP_LOG_ROUTE_BY_LEVEL_SQL),
     (P.app_log_level_counts, P.APP_LOG_LEVEL_COUNTS_SQL),
     (P.app_log_error_traces, P.APP_LOG_ERROR_TRACES_SQL),
+    (P.app_log_error_rate_hourly, P.APP_LOG_ERROR_RATE_HOURLY_SQL),
 ]
 
 
