@@ -7,6 +7,8 @@ can be quarantined instead of failing the job.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -90,6 +92,12 @@ def access_log_instant(time_token: Column, zone_token: Column) -> Column:
     return F.when(well_formed, F.timestamp_add("MINUTE", -minutes, local))
 
 
+def epoch_seconds(ntz: Column) -> Column:
+    """Seconds since 1970-01-01 of a UTC wall time (timestamp_ntz), whatever the session zone."""
+    days = F.datediff(F.to_date(ntz), F.lit(datetime.date(1970, 1, 1))).cast("long")
+    return days * 86400 + F.hour(ntz) * 3600 + F.minute(ntz) * 60 + F.second(ntz)
+
+
 # ------------------------------------------------------------------- traffic
 
 TRAFFIC_MIN_FIELDS = 5

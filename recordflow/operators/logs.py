@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.records import access_log_fields, access_log_instant, app_log_fields
+from recordflow.functions.records import access_log_fields, access_log_instant, app_log_fields, epoch_seconds
 from recordflow.operators.ordering import fill_forward_in_chunks, with_global_position
 
 LINE_KEY = ["file", "offset"]
@@ -124,6 +124,40 @@ def distinct_clients_per_day(raw: DataFrame, rsd: float = 0.004) -> DataFrame:
     )
 
 
+def sessions(raw: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """(remote_addr, session_start, session_end, hits, bytes) per client session.
+
+    Lines as in ``hourly_hits``. A client's session ends when its next
+    request comes ``gap_minutes`` or more after the previous one.
+
+    Two requests in the same ``gap_minutes`` bucket of time are closer than
+    the gap, so sessions can only break between buckets. Lines are first
+    reduced to one row per (client, bucket) with partial aggregation; the
+    per-client ordering then runs on at most one row per bucket of the
+    time span, however many lines a hot client has.
+    """
+    gap_s = gap_minutes * 60
+    lines = timed_lines(raw, ["remote_addr", "bytes_sent"])
+    secs = epoch_seconds(F.col("instant"))
+    buckets = lines.groupBy("remote_addr", F.floor(secs / gap_s).alias("_b")).agg(
+        F.min("instant").alias("_first"), F.max("instant").alias("_last"),
+        F.count(F.lit(1)).alias("hits"), F.coalesce(F.sum("bytes_sent"), F.lit(0)).alias("bytes"),
+    )
+    w = Window.partitionBy("remote_addr").orderBy("_b")
+    prev_last = F.lag("_last").over(w)
+    starts = F.when(prev_last.isNull(), 1).when(
+        F.col("_first") >= F.timestamp_add("SECOND", F.lit(gap_s), prev_last), 1
+    ).otherwise(0)
+    flagged = buckets.withColumn("_new", starts)
+    numbered = flagged.withColumn(
+        "_s", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return numbered.groupBy("remote_addr", "_s").agg(
+        F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
+        F.sum("hits").cast("long").alias("hits"), F.sum("bytes").cast("long").alias("bytes"),
+    ).drop("_s")
+
+
 def regex_match_counts(raw: DataFrame, pattern: str) -> DataFrame:
     """(rank, match, count): every non-overlapping leftmost-longest match of ``pattern``.
 

@@ -88,6 +88,23 @@ SELECT date_trunc('hour', instant) AS hour, CAST(count(*) AS BIGINT) AS hits
 FROM parsed WHERE complete AND instant IS NOT NULL GROUP BY 1
 """
 
+ACCESS_LOG_SESSIONS_SQL = ACCESS_TOKENS_SQL + """,
+timed AS (
+  SELECT t[1] AS remote_addr, instant,
+         CASE WHEN regexp_full_match(t[10], '[0-9]+') THEN TRY_CAST(t[10] AS BIGINT) END AS b
+  FROM parsed WHERE complete AND instant IS NOT NULL),
+flagged AS (
+  SELECT *, CASE WHEN lag(instant) OVER w IS NULL OR instant >= lag(instant) OVER w + INTERVAL 30 MINUTE
+                 THEN 1 ELSE 0 END AS new
+  FROM timed WINDOW w AS (PARTITION BY remote_addr ORDER BY instant)),
+numbered AS (
+  SELECT *, sum(new) OVER (PARTITION BY remote_addr ORDER BY instant, new DESC ROWS UNBOUNDED PRECEDING) AS s
+  FROM flagged)
+SELECT remote_addr, min(instant) AS session_start, max(instant) AS session_end,
+       CAST(count(*) AS BIGINT) AS hits, CAST(coalesce(sum(b), 0) AS BIGINT) AS bytes
+FROM numbered GROUP BY remote_addr, s
+"""
+
 # Exact distinct clients per day; the Spark job's estimate must lie within 2%.
 EXACT_DISTINCT_CLIENTS_PER_DAY_SQL = ACCESS_TOKENS_SQL + """
 SELECT CAST(instant AS DATE) AS day, CAST(count(DISTINCT t[1]) AS DOUBLE) AS clients
@@ -239,6 +256,11 @@ def access_log_hourly_hits(spark: SparkSession, root: str) -> DataFrame:
     return L.hourly_hits(_access(spark, root))
 
 
+def access_log_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Per-client sessions split at 30 minutes without requests, with hits and bytes."""
+    return L.sessions(_access(spark, root), 30)
+
+
 def approx_distinct_clients_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct client addresses per UTC day."""
     return L.distinct_clients_per_day(_access(spark, root))

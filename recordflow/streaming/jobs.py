@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.functions.records import access_log_fields, access_log_instant, traffic_fields
+from recordflow.functions.records import access_log_fields, access_log_instant, epoch_seconds, traffic_fields
 from recordflow.operators import logs as L
 from recordflow.operators import words as W
 from recordflow.operators.snapshots import SnapshotTable
@@ -77,9 +77,7 @@ def read_batches(spark: SparkSession, base: str) -> DataFrame:
 
 def ntz_to_instant(c: Column) -> Column:
     """A UTC wall time (timestamp_ntz) as the absolute instant, whatever the session zone."""
-    days = F.datediff(F.to_date(c), F.lit(datetime.date(1970, 1, 1))).cast("long")
-    secs = days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
-    return F.timestamp_seconds(secs)
+    return F.timestamp_seconds(epoch_seconds(c))
 
 
 def instant_to_ntz(c: Column) -> Column:

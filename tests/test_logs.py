@@ -19,6 +19,7 @@ ORACLE_CASES = [
     (P.app_log_level_counts, P.APP_LOG_LEVEL_COUNTS_SQL),
     (P.app_log_error_traces, P.APP_LOG_ERROR_TRACES_SQL),
     (P.app_log_error_rate_hourly, P.APP_LOG_ERROR_RATE_HOURLY_SQL),
+    (P.access_log_sessions, P.ACCESS_LOG_SESSIONS_SQL),
 ]
 
 
@@ -113,3 +114,14 @@ def test_route_lines_case_sensitive(spark):
     ]
     got = sorted(tuple(r) for r in L.route_lines(_app_rows(spark, rows)).collect())
     assert got == [("info", "INFO and WARN"), ("info", "x INFO y"), ("warn", "INFO and WARN")]
+
+
+def test_sessions_split_at_the_gap(spark):
+    # Made-up lines of one client: requests 29 minutes apart stay in one
+    # session across a bucket edge; a 30-minute pause starts a new one.
+    line = '10.0.0.1 - - [01/Mar/2026:{t} +0000] "GET /a HTTP/1.1" 200 {b} "-" "ua x"'
+    times = [("10:10:00", 5), ("10:39:00", 1), ("11:09:00", 2), ("11:39:00", 4), ("11:39:00", 1)]
+    rows = [("f", i, line.format(t=t, b=b)) for i, (t, b) in enumerate(times)]
+    got = sorted((r["session_start"].strftime("%H:%M"), r["session_end"].strftime("%H:%M"), r["hits"], r["bytes"])
+                 for r in L.sessions(_app_rows(spark, rows)).collect())
+    assert got == [("10:10", "10:39", 2, 6), ("11:09", "11:09", 1, 2), ("11:39", "11:39", 2, 5)]
