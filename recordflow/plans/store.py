@@ -42,7 +42,7 @@ SELECT dir, CAST(count(*) AS BIGINT) AS files, CAST(sum(n) AS BIGINT) AS bytes F
 _CURRENT_SQL = """
 cur AS (SELECT path, CAST(octet_length(content) AS BIGINT) AS length, md5(content) AS md5 FROM text_files),
 man AS (SELECT DISTINCT path, length, md5 FROM file_manifest),
-judged AS (
+checked AS (
   SELECT man.path, bool_or(lower(man.md5) = cur.md5 AND (man.length IS NULL OR man.length = cur.length)) AS ok,
          max(cur.md5) AS checksum
   FROM man LEFT JOIN cur USING (path) GROUP BY man.path)
@@ -51,15 +51,15 @@ judged AS (
 VERIFY_CHECKSUMS_SQL = "WITH " + _CURRENT_SQL + """
 SELECT path, checksum,
        CASE WHEN checksum IS NULL THEN 'missing' WHEN ok THEN 'ok' ELSE 'corrupt' END AS status
-FROM judged
+FROM checked
 """
 
 SNAPSHOT_DIFF_SQL = "WITH " + _CURRENT_SQL + """
 SELECT path, '+' AS change FROM cur WHERE path NOT IN (SELECT path FROM man)
 UNION ALL
-SELECT path, '-' FROM judged WHERE checksum IS NULL
+SELECT path, '-' FROM checked WHERE checksum IS NULL
 UNION ALL
-SELECT path, 'M' FROM judged WHERE checksum IS NOT NULL AND NOT ok
+SELECT path, 'M' FROM checked WHERE checksum IS NOT NULL AND NOT ok
 """
 
 CHECKSUM_MANIFEST_BUILD_SQL = """
