@@ -6,15 +6,14 @@ when one key holds a large share of a very large table. The helpers here
 range-partition the rows on the full sort key instead, so a hot group is
 spread over as many tasks as its size needs, checkpoint the sorted result so
 that its partitioning is fixed, and then number rows from per-partition
-counts: a tiny table with one row per partition.
+counts: a tiny table with one row per partition. Everything runs as JVM
+expressions; no row passes through Python.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,114 +74,26 @@ def with_group_position(
 ) -> DataFrame:
     """Add ``name``: 1-based position of each row inside its ``group``, by ``order``.
 
-    Equivalent to ``row_number()`` over a window partitioned by ``group``, but a
-    group larger than one task's share is split across consecutive range
-    partitions; each partition learns from a one-row-per-partition summary
-    where its first group started. Group keys must be non-null.
+    Equivalent to ``row_number()`` over a window partitioned by ``group``,
+    without putting a whole group in one task: rows are numbered in the
+    total order (group, order) by ``with_global_position``, where each
+    group occupies one run of consecutive positions, and the group's first
+    position (one row per group, from partial aggregation) is subtracted.
+    That table is broadcast when measured small and joined by a shuffle
+    otherwise, where its single row per key lets AQE split a hot group's
+    side. Group keys must be non-null.
     """
-    spark = df.sparkSession
-    group = list(group)
-    fixed = sort_and_fix(df, [F.col(g) for g in group] + list(order))
-
-    summary_schema = T.StructType(
-        [
-            T.StructField("pid", T.IntegerType()),
-            T.StructField("n", T.LongType()),
-            T.StructField("first_key", T.StringType()),
-            T.StructField("last_key", T.StringType()),
-            T.StructField("n_last", T.LongType()),
-        ]
-    )
+    from recordflow.operators.joins import fits_broadcast
 
-    def summarize(batches):
-        from pyspark import TaskContext
-
-        n = 0
-        first = last = None
-        n_last = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = _key_strings(pdf, group)
-            if first is None:
-                first = keys[0]
-            for k in _runs(keys):
-                if k[0] == last:
-                    n_last += k[1]
-                else:
-                    last, n_last = k[0], k[1]
-            n += len(pdf)
-        if n:
-            pid = TaskContext.get().partitionId()
-            yield pd.DataFrame({"pid": [pid], "n": [n], "first_key": [first], "last_key": [last], "n_last": [n_last]})
-
-    # One row per non-empty partition: bounded by the partition count.
-    parts = sorted(
-        (r["pid"], r["n"], r["first_key"], r["last_key"], r["n_last"])
-        for r in fixed.select(*group).mapInPandas(summarize, summary_schema).collect()
-    )
-    plan: dict[int, tuple[int, int | None]] = {}
-    offset = 0
-    prev_last = None
-    prev_last_start = None
-    for pid, n, first, last, n_last in parts:
-        carry = prev_last_start if prev_last is not None and prev_last == first else None
-        plan[pid] = (offset, carry)
-        own_last_start = offset + (n - n_last) + 1
-        if first == last and carry is not None:
-            own_last_start = carry
-        prev_last, prev_last_start = last, own_last_start
-        offset += n
-
-    out_schema = T.StructType(list(fixed.schema.fields) + [T.StructField(name, T.LongType(), False)])
-
-    def number(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        offset, carry = plan.get(pid, (0, None))
-        seen = 0
-        last_key = None
-        last_start = carry
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = _key_strings(pdf, group)
-            gpos = offset + seen + pd.RangeIndex(1, len(pdf) + 1).to_numpy()
-            new_run = pd.Series(keys) != pd.Series(keys).shift()
-            if last_key is not None or carry is not None:
-                new_run.iloc[0] = keys[0] != last_key if last_key is not None else False
-            else:
-                new_run.iloc[0] = True
-            starts = pd.Series(gpos).where(new_run.to_numpy())
-            if not new_run.iloc[0]:
-                starts.iloc[0] = last_start
-            starts = starts.ffill().to_numpy()
-            pdf[name] = (gpos - starts + 1).astype("int64")
-            last_key = keys[-1]
-            last_start = int(starts[-1])
-            seen += len(pdf)
-            yield pdf
-
-    return fixed.mapInPandas(number, out_schema)
-
-
-def _key_strings(pdf: pd.DataFrame, group: list[str]) -> list[str]:
-    cols = [pdf[g].tolist() for g in group]
-    return [json.dumps(list(t), default=str, ensure_ascii=False) for t in zip(*cols)]
-
-
-def _runs(keys: list[str]):
-    run_key, run_n = None, 0
-    for k in keys:
-        if k == run_key:
-            run_n += 1
-        else:
-            if run_n:
-                yield run_key, run_n
-            run_key, run_n = k, 1
-    if run_n:
-        yield run_key, run_n
+    group = list(group)
+    ranked = with_global_position(df, [F.col(g) for g in group] + list(order), "_gpos")
+    firsts = ranked.groupBy(*group).agg(F.min("_gpos").alias("_gfirst"))
+    text_cols = [f.name for f in firsts.schema.fields if f.dataType.simpleString() == "string"]
+    if fits_broadcast(firsts, text_cols):
+        firsts = F.broadcast(firsts)
+    joined = ranked.join(firsts, group)
+    out = joined.withColumn(name, F.col("_gpos") - F.col("_gfirst") + 1)
+    return out.select(*df.columns, name)
 
 
 def fill_forward_in_chunks(
