@@ -28,6 +28,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def split_traffic(value: Column | str = "value") -> Column:
+    """The tab-split fields of a traffic record, trailing empty fields dropped."""
+    return split_keep_inner(_col(value), "\t")
+
+
 def _tok(t: Column, i: int) -> Column:
     """Token i (0-based) or null when the line is shorter."""
     return F.get(t, i)
@@ -36,7 +41,7 @@ def _tok(t: Column, i: int) -> Column:
 # ---------------------------------------------------------------- access log
 
 
-def access_log_fields(value: Column | str = "value") -> dict[str, Column]:
+def access_log_fields(value: Column | str = "value", token_array: Column | None = None) -> dict[str, Column]:
     """Named expressions over one access-log line.
 
     ``n_tokens`` counts single-space tokens; ``complete`` says whether the line
@@ -44,8 +49,13 @@ def access_log_fields(value: Column | str = "value") -> dict[str, Column]:
     time loses its leading '[' and the agent is token 11 plus token 12 when
     present. ``status_code`` is the status as an int when it is a decimal
     integer, ``bytes_sent`` the body size when it is one.
+
+    Pass ``token_array``, a column already holding ``tokens(value)``, when a
+    job uses several fields: Catalyst inlines a projected expression into
+    every filter that refers to it, so splitting once in a projection of its
+    own keeps the split from being repeated per field.
     """
-    t = tokens(_col(value))
+    t = tokens(_col(value)) if token_array is None else token_array
     n = F.size(t)
     status = _tok(t, 8)
     status_is_int = status.rlike(r"^[0-9]+$")
@@ -103,15 +113,17 @@ def epoch_seconds(ntz: Column) -> Column:
 TRAFFIC_MIN_FIELDS = 5
 
 
-def traffic_fields(value: Column | str = "value") -> dict[str, Column]:
+def traffic_fields(value: Column | str = "value", field_array: Column | None = None) -> dict[str, Column]:
     """Named expressions over one tab-separated traffic record.
 
     Trailing empty fields are dropped before fields are addressed, so an empty
     last field shifts the fields read from the end. ``up`` and ``down`` are the
     third- and second-from-last fields; ``valid`` says whether both are
     unsigned integers below 2^63 and at least five fields remain.
+    ``field_array`` may hold the split fields already (see
+    ``access_log_fields``).
     """
-    f = split_keep_inner(_col(value), "\t")
+    f = split_keep_inner(_col(value), "\t") if field_array is None else field_array
     n = F.size(f)
     enough = n >= TRAFFIC_MIN_FIELDS
     up = F.when(enough, unsigned_long(F.element_at(f, -3)))

@@ -28,6 +28,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def evaluated_once(c: Column) -> Column:
+    """``c`` as the output of a one-row generator, for use in ``select``.
+
+    Catalyst pushes filters down through projections by substituting each
+    projected expression into the filter, so an expensive parse used by
+    several filtered fields is re-evaluated once per use. A generator's
+    output cannot be substituted: filters on it stay above the ``Generate``
+    and the expression runs once per row.
+    """
+    return F.explode(F.array(c))
+
+
 def split_keep_inner(c: Column | str, sep: str = " ") -> Column:
     """Split on a literal one-character-or-longer separator.
 
@@ -38,7 +50,12 @@ def split_keep_inner(c: Column | str, sep: str = " ") -> Column:
     """
     c = _col(c)
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(c, f"(?:{quoted})+\\z", "")
+    if len(sep) == 1:
+        # Trimming one character needs no regex, and splitting on one
+        # escaped character takes the JVM's fast path.
+        stripped = F.rtrim(c, F.lit(sep))
+    else:
+        stripped = F.regexp_replace(c, f"(?:{quoted})+\\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", empty_strings())

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.records import access_log_fields, access_log_instant, app_log_fields, epoch_seconds
+from recordflow.functions.text import evaluated_once, tokens
 from recordflow.operators.ordering import fill_forward_in_chunks, with_global_position
 
 LINE_KEY = ["file", "offset"]
@@ -32,14 +33,17 @@ def access_lines(raw: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()
     ``fields`` are keys of ``access_log_fields`` plus ``instant`` (the UTC
     request time).
     """
-    p = access_log_fields("value")
+    tokenized = raw.select(
+        *LINE_KEY, *keep, *(["value"] if "value" not in keep else []), evaluated_once(tokens("value")).alias("_t")
+    )
+    p = access_log_fields("value", F.col("_t"))
     cols = [F.col(c) for c in LINE_KEY] + [F.col(c) for c in keep]
     for f in fields:
         if f == "instant":
             cols.append(access_log_instant(p["time_token"], p["zone_token"]).alias("instant"))
         else:
             cols.append(p[f].alias(f))
-    return raw.select(*cols).distinct()
+    return tokenized.select(*cols).distinct()
 
 
 def field_filter(raw: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.records import phone_prefix_bucket, traffic_fields
+from recordflow.functions.records import phone_prefix_bucket, split_traffic, traffic_fields
+from recordflow.functions.text import evaluated_once
 from recordflow.operators.ordering import with_global_position
 
 RECORD_KEY = ("file", "offset")
@@ -25,10 +26,11 @@ def parse_records(raw: DataFrame, fields: Sequence[str], keep: Sequence[str] = (
     ``fields`` are keys of ``traffic_fields`` (phone, host, up, down, valid,
     reason, epoch_ms, n_fields); ``keep`` are raw columns to carry along.
     """
-    parsed = traffic_fields("value")
+    split = raw.select("file", "offset", "value", evaluated_once(split_traffic("value")).alias("_f"))
+    parsed = traffic_fields("value", F.col("_f"))
     cols = [F.col(c) for c in RECORD_KEY] + [F.col(c) for c in keep if c not in RECORD_KEY]
     cols += [parsed[f].alias(f) for f in fields]
-    return raw.select(*cols).distinct()
+    return split.select(*cols).distinct()
 
 
 def valid_records(raw: DataFrame, fields: Sequence[str] = ("phone", "up", "down")) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.records import traffic_fields
+from recordflow.functions.records import split_traffic, traffic_fields
+from recordflow.functions.text import evaluated_once
 from recordflow.operators import traffic as T
 from recordflow.session import dataset_key, work_path
 from recordflow.sinks.text import delimited_line, write_bucketed, write_delimited, write_lines
@@ -131,8 +132,8 @@ def _read_totals_text(spark: SparkSession, path: str) -> DataFrame:
 
 def _parsed_once(raw: DataFrame) -> DataFrame:
     """Distinct records with parse results; raw text kept only for bad records."""
-    p = traffic_fields("value")
-    recs = raw.select(
+    p = traffic_fields("value", F.col("_f"))
+    recs = raw.select("file", "offset", "value", evaluated_once(split_traffic("value")).alias("_f")).select(
         "file",
         "offset",
         F.when(p["reason"].isNotNull(), F.col("value")).alias("value"),
