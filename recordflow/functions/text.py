@@ -40,6 +40,16 @@ def evaluated_once(c: Column) -> Column:
     return F.explode(F.array(c))
 
 
+def select_parsed(df, keep, fields: dict):
+    """``df`` projected to ``keep`` plus ``fields`` (name to expression), each parsed once.
+
+    The parsed fields come out of one ``evaluated_once`` struct, so filters
+    on them later in the plan do not re-run the parsing expressions.
+    """
+    parsed = F.struct(*[expr.alias(name) for name, expr in fields.items()])
+    return df.select(*keep, evaluated_once(parsed).alias("_parsed")).select(*keep, "_parsed.*")
+
+
 def split_keep_inner(c: Column | str, sep: str = " ") -> Column:
     """Split on a literal one-character-or-longer separator.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.records import access_log_fields, access_log_instant, app_log_fields, epoch_seconds
-from recordflow.functions.text import evaluated_once, tokens
+from recordflow.functions.text import evaluated_once, select_parsed, tokens
 from recordflow.operators.ordering import fill_forward_in_chunks, with_global_position
 
 LINE_KEY = ["file", "offset"]
@@ -181,7 +181,7 @@ def regex_match_counts(raw: DataFrame, pattern: str) -> DataFrame:
 def app_entries(raw: DataFrame) -> DataFrame:
     """Distinct entry lines with (file, offset, level, logger)."""
     p = app_log_fields("value")
-    lines = raw.select(*LINE_KEY, p["is_entry"].alias("is_entry"), p["level"].alias("level"), p["logger"].alias("logger"))
+    lines = select_parsed(raw, LINE_KEY, {k: p[k] for k in ("is_entry", "level", "logger")})
     return lines.distinct().where("is_entry")
 
 
@@ -194,10 +194,7 @@ def error_rate_hourly(raw: DataFrame, level: str = "ERROR") -> DataFrame:
     the shuffle.
     """
     p = app_log_fields("value")
-    lines = raw.select(
-        *LINE_KEY, p["is_entry"].alias("is_entry"), p["level"].alias("level"), p["logger"].alias("logger"),
-        p["hour"].alias("hour"),
-    ).distinct()
+    lines = select_parsed(raw, LINE_KEY, {k: p[k] for k in ("is_entry", "level", "logger", "hour")}).distinct()
     entries = lines.where(F.col("is_entry") & F.col("hour").isNotNull())
     counts = entries.groupBy("hour", "logger").agg(
         F.count(F.lit(1)).alias("entries"), F.count_if(F.col("level") == level).cast("long").alias("errors")
@@ -225,9 +222,9 @@ def error_traces(raw: DataFrame, level: str = "ERROR") -> DataFrame:
     found with a chunked forward fill, so a huge file is not read by one task.
     """
     p = app_log_fields("value")
-    lines = raw.select(
-        *LINE_KEY, "value", p["is_message_entry"].alias("entry"), p["level"].alias("level"),
-        p["logger"].alias("logger"), p["message"].alias("message"),
+    lines = select_parsed(
+        raw, [*LINE_KEY, "value"],
+        {"entry": p["is_message_entry"], "level": p["level"], "logger": p["logger"], "message": p["message"]},
     ).distinct()
     owned = fill_forward_in_chunks(
         lines.select(*LINE_KEY, "value", "entry", "level"),
