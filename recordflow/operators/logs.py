@@ -27,11 +27,12 @@ CLEAN_FIELDS = [
 ROUTES = (("info", "INFO"), ("warn", "WARN"))
 
 
-def access_lines(raw: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def access_lines(raw: DataFrame, fields: Sequence[str], keep: Sequence[str] = (), dedupe: bool = True) -> DataFrame:
     """Distinct (file, offset) access-log lines with parsed ``fields``.
 
     ``fields`` are keys of ``access_log_fields`` plus ``instant`` (the UTC
-    request time).
+    request time). Pass ``dedupe=False`` when copies were removed already
+    (a stream de-duplicates on the key alone, to keep its state small).
     """
     tokenized = raw.select(
         *LINE_KEY, *keep, *(["value"] if "value" not in keep else []), evaluated_once(tokens("value")).alias("_t")
@@ -43,7 +44,8 @@ def access_lines(raw: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()
             cols.append(access_log_instant(p["time_token"], p["zone_token"]).alias("instant"))
         else:
             cols.append(p[f].alias(f))
-    return tokenized.select(*cols).distinct()
+    parsed = tokenized.select(*cols)
+    return parsed.distinct() if dedupe else parsed
 
 
 def field_filter(raw: DataFrame) -> DataFrame:
@@ -60,9 +62,9 @@ def quality_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def parsed_for_cleaning(raw: DataFrame) -> DataFrame:
+def parsed_for_cleaning(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Distinct lines with the eight fields and the flags cleaning decides on."""
-    return access_lines(raw, ["complete", "status_is_int", "status_below_400"] + CLEAN_FIELDS)
+    return access_lines(raw, ["complete", "status_is_int", "status_below_400"] + CLEAN_FIELDS, dedupe=dedupe)
 
 
 def clean(parsed: DataFrame) -> DataFrame:

@@ -97,7 +97,8 @@ def access_log_clean_stream(
     line repeated anywhere in the stream is kept once (exact state on
     (file, offset)).
     """
-    parsed = L.parsed_for_cleaning(read_landing(spark, landing, LINE_SCHEMA, files_per_batch))
+    raw = read_landing(spark, landing, LINE_SCHEMA, files_per_batch).dropDuplicates(["file", "offset"])
+    parsed = L.parsed_for_cleaning(raw, dedupe=False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
