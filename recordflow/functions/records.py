@@ -108,6 +108,15 @@ def epoch_seconds(ntz: Column) -> Column:
     return days * 86400 + F.hour(ntz) * 3600 + F.minute(ntz) * 60 + F.second(ntz)
 
 
+def hour_start(ntz: Column) -> Column:
+    """The start of the hour of a timestamp_ntz, computed without the session zone.
+
+    ``date_trunc`` on a timestamp_ntz goes through the session time zone, so
+    the hour is rebuilt from the wall-clock fields instead.
+    """
+    return F.make_timestamp_ntz(F.year(ntz), F.month(ntz), F.dayofmonth(ntz), F.hour(ntz), F.lit(0), F.lit(0))
+
+
 # ------------------------------------------------------------------- traffic
 
 TRAFFIC_MIN_FIELDS = 5

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.records import access_log_fields, access_log_instant, app_log_fields, epoch_seconds
+from recordflow.functions.records import access_log_fields, access_log_instant, app_log_fields, epoch_seconds, hour_start
 from recordflow.functions.text import evaluated_once, select_parsed, tokens
 from recordflow.operators.ordering import fill_forward_in_chunks, with_global_position
 
@@ -119,7 +119,7 @@ def timed_lines(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 def hourly_hits(raw: DataFrame) -> DataFrame:
     """(hour, hits) by the UTC hour of each line's own request time."""
     lines = timed_lines(raw)
-    return lines.groupBy(F.date_trunc("hour", "instant").alias("hour")).agg(F.count(F.lit(1)).alias("hits"))
+    return lines.groupBy(hour_start(F.col("instant")).alias("hour")).agg(F.count(F.lit(1)).alias("hits"))
 
 
 def distinct_clients_per_day(raw: DataFrame, rsd: float = 0.004) -> DataFrame:

@@ -125,3 +125,22 @@ def test_sessions_split_at_the_gap(spark):
     got = sorted((r["session_start"].strftime("%H:%M"), r["session_end"].strftime("%H:%M"), r["hits"], r["bytes"])
                  for r in L.sessions(_app_rows(spark, rows)).collect())
     assert got == [("10:10", "10:39", 2, 6), ("11:09", "11:09", 1, 2), ("11:39", "11:39", 2, 5)]
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (P.access_log_hourly_hits, P.ACCESS_LOG_HOURLY_HITS_SQL),
+        (P.access_log_sessions, P.ACCESS_LOG_SESSIONS_SQL),
+        (P.app_log_error_rate_hourly, P.APP_LOG_ERROR_RATE_HOURLY_SQL),
+    ],
+    ids=["hourly_hits", "sessions", "error_rate"],
+)
+def test_times_do_not_depend_on_session_zone(spark, job, sql):
+    root = data_dir("odd")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert_matches_sql(job(spark, root), sql, root)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
