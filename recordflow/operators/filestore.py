@@ -59,6 +59,39 @@ def directory_usage(sizes: DataFrame) -> DataFrame:
     )
 
 
+
+# Store layout below its root: <zone>/<YYYYMMDD>/<folder>/<name>. A zone may
+# itself hold '/', so the day is found from the right: the 8-digit folder
+# two levels above the file.
+ZONE_DAY_LAYOUT = r"^(.*)/([0-9]{8})/[^/]+/[^/]+$"
+
+
+def zone_day_usage(files: DataFrame, store_root: str) -> DataFrame:
+    """(zone, day, files, bytes, newest) over (path, length, modified) rows.
+
+    One row per zone and day folder, to watch how many small files land where.
+    The zone is the directory between ``store_root`` and the day folder (the
+    whole directory if the path lies outside the root). Paths that do not fit
+    the layout are kept in one row with a null zone and day, so the totals
+    always cover every file. Partial aggregation folds a zone holding most of
+    the files inside each task before the shuffle.
+    """
+    root = store_root.rstrip("/") + "/"
+    placed = F.col("path").rlike(ZONE_DAY_LAYOUT)
+    prefix = F.regexp_extract("path", ZONE_DAY_LAYOUT, 1)
+    zone = F.when(prefix.startswith(root), prefix.substr(F.lit(len(root) + 1), F.length(prefix))).otherwise(prefix)
+    keyed = files.select(
+        F.when(placed, zone).alias("zone"),
+        F.when(placed, F.regexp_extract("path", ZONE_DAY_LAYOUT, 2)).alias("day"),
+        "length",
+        "modified",
+    )
+    return keyed.groupBy("zone", "day").agg(
+        F.count(F.lit(1)).cast("long").alias("files"),
+        F.coalesce(F.sum("length"), F.lit(0)).cast("long").alias("bytes"),
+        F.max("modified").alias("newest"),
+    )
+
 def _entry_matches(manifest_md5: Column, manifest_length: Column, md5: Column, length: Column) -> Column:
     """A manifest entry describes the current content: md5 equal ignoring case, length null or equal."""
     return (F.lower(manifest_md5) == md5) & (manifest_length.isNull() | (manifest_length == length))

@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 # Members ``extract_packed`` selects: everything below the legal folder.
 LEGAL_FOLDER_PATTERN = "/data/textdrop/legal/**"
 
+# Root folder of the text store; zones are the folders below it.
+STORE_ROOT = "/data/textdrop"
+
 FILE_INVENTORY_SQL = """
 SELECT path, CAST(octet_length(content) AS BIGINT) AS length, modified FROM text_files
 """
@@ -39,6 +42,20 @@ d AS (
 SELECT dir, CAST(count(*) AS BIGINT) AS files, CAST(sum(n) AS BIGINT) AS bytes FROM d GROUP BY dir
 """
 
+DIRECTORY_USAGE_BY_ZONE_SQL = """
+WITH f AS (
+  SELECT octet_length(content) AS n, modified,
+         regexp_matches(path, '^(.*)/([0-9]{8})/[^/]+/[^/]+$') AS placed,
+         regexp_extract(path, '^(.*)/([0-9]{8})/[^/]+/[^/]+$', 1) AS prefix,
+         regexp_extract(path, '^(.*)/([0-9]{8})/[^/]+/[^/]+$', 2) AS d
+  FROM text_files)
+SELECT CASE WHEN placed THEN
+         CASE WHEN starts_with(prefix, '/data/textdrop/') THEN substr(prefix, 16) ELSE prefix END END AS zone,
+       CASE WHEN placed THEN d END AS day,
+       CAST(count(*) AS BIGINT) AS files, CAST(sum(n) AS BIGINT) AS bytes, max(modified) AS newest
+FROM f GROUP BY 1, 2
+"""
+
 _CURRENT_SQL = """
 cur AS (SELECT path, CAST(octet_length(content) AS BIGINT) AS length, md5(content) AS md5 FROM text_files),
 man AS (SELECT DISTINCT path, length, md5 FROM file_manifest),
@@ -107,6 +124,12 @@ def directory_usage(spark: SparkSession, root: str) -> DataFrame:
     return S.directory_usage(sizes)
 
 
+def directory_usage_by_zone(spark: SparkSession, root: str, store_root: str = STORE_ROOT) -> DataFrame:
+    """Files, bytes and newest modification per store zone and day folder."""
+    files = _files(spark, root).select("path", F.octet_length("content").cast("long").alias("length"), "modified")
+    return S.zone_day_usage(files, store_root)
+
+
 def verify_checksums(spark: SparkSession, root: str) -> DataFrame:
     """Each manifest path checked against the stored file: ok, corrupt or missing."""
     return S.verify(_manifest(spark, root), S.digests(_files(spark, root)))

@@ -2,6 +2,7 @@ import gzip
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from oracle import assert_matches_sql
@@ -11,6 +12,7 @@ from recordflow.plans import store as P
 ORACLE_CASES = [
     (P.file_inventory, P.FILE_INVENTORY_SQL),
     (P.directory_usage, P.DIRECTORY_USAGE_SQL),
+    (P.directory_usage_by_zone, P.DIRECTORY_USAGE_BY_ZONE_SQL),
     (P.verify_checksums, P.VERIFY_CHECKSUMS_SQL),
     (P.snapshot_diff, P.SNAPSHOT_DIFF_SQL),
     (P.checksum_manifest_build, P.CHECKSUM_MANIFEST_BUILD_SQL),
@@ -35,6 +37,30 @@ def test_parent_dirs_example(spark):
     assert got == [("/", 3, 8), ("/a", 2, 7), ("/a/b", 1, 4)]
 
 
+def test_zone_day_usage_example(spark):
+    # Made-up listing: a zone with a slash, a file outside the root, one that
+    # does not fit the layout, and a null length.
+    rows = [
+        ("/s/news/20240105/f1/a.txt", 3, "2024-01-05 10:00:00"),
+        ("/s/news/20240105/f2/b.txt", None, "2024-01-05 11:00:00"),
+        ("/s/wiki/de/20240106/f/c.txt", 5, "2024-01-06 09:00:00"),
+        ("/other/x/20240107/f/d.txt", 7, "2024-01-07 09:00:00"),
+        ("/s/loose.txt", 2, "2024-01-01 00:00:00"),
+    ]
+    df = spark.createDataFrame(rows, "path string, length long, modified string").withColumn(
+        "modified", F.to_timestamp("modified")
+    )
+    got = sorted(
+        (r["zone"] or "", r["day"] or "", r["files"], r["bytes"]) for r in S.zone_day_usage(df, "/s/").collect()
+    )
+    assert got == [
+        ("", "", 1, 2),
+        ("/other/x", "20240107", 1, 7),
+        ("news", "20240105", 2, 3),
+        ("wiki/de", "20240106", 1, 5),
+    ]
+
+
 def test_manifest_merge_counts_and_rerun(spark, scratch):
     # Made-up manifest and listing: one unchanged entry (upper-case md5), one
     # changed, one with a null length, one deleted, one new path.
