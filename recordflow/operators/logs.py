@@ -26,6 +26,9 @@ CLEAN_FIELDS = [
 # Routes for application-log lines: output name and the case-sensitive word a line must contain.
 ROUTES = (("info", "INFO"), ("warn", "WARN"))
 
+# Host of an absolute URL in the referrer field, which is written in quotes.
+REFERRER_HOST_PATTERN = r'^"?[A-Za-z][A-Za-z0-9+.-]*://([^/"?#:]+)'
+
 
 def access_lines(raw: DataFrame, fields: Sequence[str], keep: Sequence[str] = (), dedupe: bool = True) -> DataFrame:
     """Distinct (file, offset) access-log lines with parsed ``fields``.
@@ -110,6 +113,24 @@ def client_totals(raw: DataFrame) -> DataFrame:
     )
 
 
+def referrer_hosts(raw: DataFrame) -> DataFrame:
+    """(referrer_host, hits, bytes) over cleaned lines (complete, status below 400).
+
+    The host is lower-cased; a referrer that is not an absolute URL (``"-"``
+    for direct requests) counts under a null host, so the rows cover every
+    cleaned line. Partial aggregation folds a dominant host inside each task.
+    """
+    lines = access_lines(raw, ["complete", "status_below_400", "http_referer", "bytes_sent"])
+    host = F.nullif(F.lower(F.regexp_extract("http_referer", REFERRER_HOST_PATTERN, 1)), F.lit(""))
+    cleaned = lines.where(F.col("complete") & F.col("status_below_400")).select(
+        host.alias("referrer_host"), "bytes_sent"
+    )
+    return cleaned.groupBy("referrer_host").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.coalesce(F.sum("bytes_sent"), F.lit(0)).cast("long").alias("bytes"),
+    )
+
+
 def timed_lines(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Distinct complete lines with a well-formed request time, with ``instant``."""
     lines = access_lines(raw, ["complete", "instant"] + list(extra))

@@ -83,6 +83,13 @@ SELECT t[1] AS remote_addr, CAST(count(*) AS BIGINT) AS requests,
 FROM parsed WHERE complete AND status_is_int GROUP BY 1
 """
 
+ACCESS_LOG_REFERRER_HOSTS_SQL = ACCESS_TOKENS_SQL + """
+SELECT nullif(lower(regexp_extract(t[11], '^"?[A-Za-z][A-Za-z0-9+.-]*://([^/"?#:]+)', 1)), '') AS referrer_host,
+       CAST(count(*) AS BIGINT) AS hits,
+       CAST(coalesce(sum(CASE WHEN regexp_full_match(t[10], '[0-9]+') THEN TRY_CAST(t[10] AS BIGINT) END), 0) AS BIGINT) AS bytes
+FROM parsed WHERE complete AND below_400 GROUP BY 1
+"""
+
 ACCESS_LOG_HOURLY_HITS_SQL = ACCESS_TOKENS_SQL + """
 SELECT date_trunc('hour', instant) AS hour, CAST(count(*) AS BIGINT) AS hits
 FROM parsed WHERE complete AND instant IS NOT NULL GROUP BY 1
@@ -251,6 +258,11 @@ def access_log_client_totals(spark: SparkSession, root: str) -> DataFrame:
     return L.client_totals(_access(spark, root))
 
 
+def access_log_referrer_hosts(spark: SparkSession, root: str) -> DataFrame:
+    """Hits and bytes per referring host among cleaned lines; direct requests under a null host."""
+    return L.referrer_hosts(_access(spark, root))
+
+
 def access_log_hourly_hits(spark: SparkSession, root: str) -> DataFrame:
     """Requests per UTC hour of their own request time."""
     return L.hourly_hits(_access(spark, root))

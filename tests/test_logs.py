@@ -14,6 +14,7 @@ ORACLE_CASES = [
     (P.access_log_status_counts, P.ACCESS_LOG_STATUS_COUNTS_SQL),
     (P.access_log_top_paths, P.ACCESS_LOG_TOP_PATHS_SQL),
     (P.access_log_client_totals, P.ACCESS_LOG_CLIENT_TOTALS_SQL),
+    (P.access_log_referrer_hosts, P.ACCESS_LOG_REFERRER_HOSTS_SQL),
     (P.access_log_hourly_hits, P.ACCESS_LOG_HOURLY_HITS_SQL),
     (P.app_log_route_by_level, P.APP_LOG_ROUTE_BY_LEVEL_SQL),
     (P.app_log_level_counts, P.APP_LOG_LEVEL_COUNTS_SQL),
@@ -144,3 +145,18 @@ def test_times_do_not_depend_on_session_zone(spark, job, sql):
         assert_matches_sql(job(spark, root), sql, root)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_referrer_hosts_example(spark):
+    # Made-up access-log lines: a referrer URL in upper case with a port, a
+    # direct request, a line answered 404 and a line too short to clean.
+    rows = [
+        ("a", 0, '1.1.1.1 - - [05/Jan/2024:10:00:00 +0000] "GET /x HTTP/1.1" 200 10 "HTTPS://Shop.Example.net:8443/c" "Mozilla/5.0 (X11;"'),
+        ("a", 1, '1.1.1.2 - - [05/Jan/2024:10:00:01 +0000] "GET /y HTTP/1.1" 200 5 "https://shop.example.net/" "Mozilla/5.0"'),
+        ("a", 2, '1.1.1.3 - - [05/Jan/2024:10:00:02 +0000] "GET /z HTTP/1.1" 304 - "-" "curl/8.0"'),
+        ("a", 3, '1.1.1.4 - - [05/Jan/2024:10:00:03 +0000] "GET /w HTTP/1.1" 404 7 "https://www.example.com/" "curl/8.0"'),
+        ("a", 4, "short line"),
+    ]
+    raw = spark.createDataFrame(rows, "file string, offset long, value string")
+    got = sorted((r["referrer_host"] or "", r["hits"], r["bytes"]) for r in L.referrer_hosts(raw).collect())
+    assert got == [("", 1, 0), ("shop.example.net", 2, 15)]
