@@ -30,8 +30,9 @@ def ascii_lower(text: Column) -> Column:
 
 def blank_words(text: Column) -> Column:
     """Words between ASCII white space, in order; none for null or blank text."""
-    trimmed = F.btrim(text, F.lit(BLANKS))
-    return F.when(trimmed.isNull() | (trimmed == ""), no_strings()).otherwise(F.split(trimmed, BLANK + "+"))
+    for other in BLANKS[1:]:  # splitting on one character needs no regular expression
+        text = F.replace(text, F.lit(other), F.lit(" "))
+    return F.coalesce(F.array_remove(F.split(text, " "), ""), no_strings())
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
