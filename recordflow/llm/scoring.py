@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -27,21 +28,22 @@ HEAD = 1024  # frequent words, END among them
 ENDINGS = 32  # classes of the other words
 LISTED = 100_000  # words whose counts travel to every task
 SMOOTHING = 0.1
-END = ""  # no word is empty
+END = b""  # no word is empty
 
 BATCH, WINDOW, WINDOWS = 64, 16, 3
 ROUNDS = 2
 RATE = 0.05
-SCORED_TOGETHER = 512
+SCORED_TOGETHER = 1024
+HIGHEST = 80  # keeps exponentials within single precision
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def ending_class(word: str) -> int:
-    """Class of a word outside the head, from its last two characters."""
-    return zlib.crc32(word[-2:].encode("utf-8", "replace")) % ENDINGS
+def ending_class(word: bytes) -> int:
+    """Class of a word (UTF-8) outside the head, from its last two characters."""
+    return zlib.crc32(word.decode("utf-8", "replace")[-2:].encode()) % ENDINGS
 
 
 @dataclass(frozen=True)
@@ -75,10 +77,9 @@ class Model:
         """
         heads = len(self.words) // GROUP
         cls = np.where(ids < len(self.words), ids // GROUP, ids - len(self.words) + heads)
-        logits = h @ self.classes + self.class_bias
-        logits -= logits.max(1, keepdims=True)
+        logits = np.minimum(h @ self.classes + self.class_bias, HIGHEST)
         e = np.exp(logits)
-        total = e.sum(1)
+        total = e @ np.ones(e.shape[1], e.dtype)
         at = np.arange(len(ids))
         out = logits[at, cls] - np.log(total)
         if grads is not None:
@@ -94,10 +95,9 @@ class Model:
             if not len(own):
                 continue
             block = slice(c * GROUP, (c + 1) * GROUP)
-            logits = h[own] @ self.words[block].T + self.word_bias[block]
-            logits -= logits.max(1, keepdims=True)
+            logits = np.minimum(h[own] @ self.words[block].T + self.word_bias[block], HIGHEST)
             e = np.exp(logits)
-            total = e.sum(1)
+            total = e @ np.ones(GROUP, e.dtype)
             mine = (np.arange(len(own)), ids[own] - c * GROUP)
             out[own] += logits[mine] - np.log(total)
             if grads is not None:
@@ -137,17 +137,20 @@ def learn_window(model: Model, ids: np.ndarray, want: np.ndarray, h: np.ndarray,
     real = want >= 0
     d_states = np.zeros_like(states)
     d_states[real] = model.log_probs(states[real], want[real], grads)
-    d = np.zeros_like(h)
+    d, pushed = np.zeros_like(h), np.empty((*ids.shape, 3 * u), h.dtype)
     for t in range(len(ids) - 1, -1, -1):
         before, z, r, n, g = steps[t]
         d = d + d_states[t]
         dn = d * (1 - z) * (1 - n * n)
         dz, dr = d * (before - n) * z * (1 - z), dn * g * r * (1 - r)
-        np.add.at(grads[0], ids[t], np.concatenate([dz, dr, dn], 1))
+        pushed[t, :, :u], pushed[t, :, u : 2 * u], pushed[t, :, 2 * u :] = dz, dr, dn
         back = np.concatenate([dz, dr, dn * r], 1)
         grads[1] += before.T @ back
-        grads[2] += np.concatenate([dz, dr, dn], 1).sum(0)
         d = d * z + back @ model.recurrent.T
+    grads[2] += pushed.sum((0, 1))
+    order = np.argsort(ids, axis=None, kind="stable")
+    used, first = np.unique(ids.ravel()[order], return_index=True)
+    grads[0][used] = np.add.reduceat(pushed.reshape(-1, 3 * u)[order], first)
     scale = 1 / np.sqrt(max(1, real.sum()))
     for a, g, speed in zip(model.arrays(), grads, speeds):
         g *= scale
@@ -160,22 +163,22 @@ def learn_window(model: Model, ids: np.ndarray, want: np.ndarray, h: np.ndarray,
 class Vocabulary:
     """Places of the listed words, head first, and what their counts add to a score."""
 
-    place: dict[str, int]
+    place: dict[bytes, int]
     model_id: np.ndarray  # per listed word: its own id or that of its ending class
     log_count: np.ndarray
     head: int
 
-    def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """(model id, place or -1) per word."""
-        at = np.fromiter((self.place.get(w, -1) for w in words), np.int64, len(words))
+        at = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
         out = self.model_id[at]
         for i in np.flatnonzero(at < 0):
             out[i] = self.head + ending_class(words[i])
         return out, at
 
 
-def _words(text: str | None) -> list[str]:
-    return [w.decode("utf-8", "replace") for w in (text or "").encode().lower().split()] + [END]
+def _words(text: str | None) -> list[bytes]:
+    return [*(text or "").encode().lower().split(), END]
 
 
 def _spans(f: pd.DataFrame, vocabulary: Vocabulary, turn: int) -> Iterator[np.ndarray]:
@@ -286,7 +289,7 @@ def score_documents(docs: DataFrame, training: Column, doc_id: str = "doc_id", t
     total = sum(c[0] for c in classes.values()) + n_docs
     distinct = sum(c[1] for c in classes.values()) + (n_docs > 0)
 
-    top = [(r["word"], r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(LISTED).collect()]
+    top = [(r["word"].encode(), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(LISTED).collect()]
     top = sorted([*top, (END, n_docs)], key=lambda x: (-x[1], x[0]))
     cut = next(i for i, x in enumerate(top) if x[0] == END)
     if cut >= HEAD:  # the end of text always has its own place
@@ -318,7 +321,7 @@ def score_documents(docs: DataFrame, training: Column, doc_id: str = "doc_id", t
                 outside = ids[ids >= head] - head
                 plain = vocabulary.log_count[listed]
                 texts.append(ids.astype(np.int32))
-                rows.append((len(words), int((n_top[listed] > 0).sum()), plain.sum(), plain[listed >= head].sum() - share[outside].sum(), [words[i] for i in np.flatnonzero(at < 0)]))
+                rows.append((len(words), int((n_top[listed] > 0).sum()), plain.sum(), plain[listed >= head].sum() - share[outside].sum(), [words[i].decode("utf-8", "replace") for i in np.flatnonzero(at < 0)]))
             out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "score", "rare"])
             out["score"] += score_ids(model, texts) / np.log(10)
             out.insert(0, "id", f["id"])
