@@ -1,9 +1,9 @@
 """Find benchmark passages inside documents with a prefix-filtered set join.
 
 Each benchmark item is cut into windows of consecutive words. A window can only
-occur where its rarest word does, so documents are searched for that one word
-per window, its place in the window fixes where the window would have to begin,
-and the words there are then compared one by one.
+occur where its rarest words do, so documents are searched for these few words
+only. A word's place in the window fixes where the window would have to begin;
+where all of them agree, the words of the document are compared one by one.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from recordflow.llm.common import ascii_lower, no_strings, stored, unpack_row, w
 from recordflow.operators.joins import fits_broadcast
 
 WINDOW = 13
+# Rarest words of a window that a text must have in place before it is read again.
+PREFIX = 3
 # ASCII characters that are neither digits nor lower-case letters.
 SEPARATORS = "".join(chr(c) for c in range(128) if not (chr(c).isdigit() or chr(c).islower()))
 SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
@@ -76,28 +78,35 @@ def contamination(
     counts = _found_words(texts, vocabulary, small).groupBy("word").agg(F.count(F.lit(1)).alias("seen"))
     counts = stored(counts, "word_counts")
 
-    # The prefix of a window: its rarest word, which must be in any text that holds the window.
-    sized = windows.select("words", "items", F.xxhash64("words").alias("window"), F.posexplode("words").alias("offset", "word"))
+    # The prefix of a window: its rarest words, which must be in any text that holds the window.
+    sized = windows.select("words", F.xxhash64("words").alias("window"), F.posexplode("words").alias("offset", "word"))
     ranked = sized.join(counts, "word", "left").groupBy("window").agg(
-        F.min(F.struct(F.coalesce("seen", F.lit(0)).alias("seen"), "offset", "word")).alias("rarest"),
-        F.min(F.struct("words", "items")).alias("it"),
+        F.array_sort(F.collect_list(F.struct(F.coalesce("seen", F.lit(0)).alias("seen"), "offset", "word"))).alias("ranked")
     )
     # A window with a word that no text has cannot occur.
-    prefixes = stored(
-        ranked.where(F.col("rarest.seen") > 0).select("rarest.word", "rarest.offset", "it.words", "it.items"), "prefixes"
+    ranked = ranked.where(F.col("ranked")[0]["seen"] > 0)
+    prefix = F.slice("ranked", 1, PREFIX)
+    places = stored(
+        ranked.select("window", F.size("ranked").alias("length"), F.size(prefix).alias("need"), F.posexplode(prefix).alias("rank", "p")).select(
+            "window", "length", "need", "rank", "p.word", "p.offset"
+        ),
+        "prefixes",
     )
-    keys = prefixes.select("word").distinct()
-    places = prefixes.select("word", "offset", "words", "items")
-    light = fits_broadcast(prefixes.select(F.concat_ws(" ", "words", "items").alias("t")), ["t"], 32 << 20)
+    light = fits_broadcast(places, ["word"], 32 << 20)
 
-    hits = _found_words(texts, keys, small)
-    candidates = hits.join(F.broadcast(places) if light else places, "word").select(
-        "id", (F.col("at") - F.col("offset")).alias("start"), "n", "words", "items"
-    )
+    hits = _found_words(texts, places.select("word").distinct(), small)
+    candidates = hits.join(F.broadcast(places) if light else places, "word").withColumn("start", F.col("at") - F.col("offset"))
     # Bounds on place and length: the whole window must fit between the text's ends.
-    candidates = candidates.where((F.col("start") >= 0) & (F.col("start") + F.size("words") <= F.col("n")))
-    grouped = candidates.select("id", F.struct("start", "words", "items").alias("c")).groupBy("id").agg(F.collect_set("c").alias("cs"))
-    grouped = grouped.select(F.col("id").alias("c_id"), "cs")
+    candidates = candidates.where((F.col("start") >= 0) & (F.col("start") + F.col("length") <= F.col("n")))
+    # All words of the prefix must stand at the places that one start gives them.
+    candidates = candidates.groupBy("id", "start", "window", "need").agg(F.expr("bit_or(shiftleft(1, rank))").alias("met"))
+    candidates = candidates.where(F.bit_count("met") == F.col("need")).drop("met", "need")
+    bodies = windows.select(F.xxhash64("words").alias("window"), "words", "items")
+    candidates = candidates.join(F.broadcast(bodies) if light else bodies, "window")
+    grouped = candidates.select("id", F.struct("start", "words", "items").alias("c")).groupBy("id").agg(F.collect_list("c").alias("cs"))
+    grouped = stored(grouped.select(F.col("id").alias("c_id"), "cs"), "candidates")
+    few = grouped.agg(F.coalesce(F.sum(F.size("cs")), F.lit(0))).first()[0] * WINDOW * 32 <= 32 << 20
+    grouped = F.broadcast(grouped) if few else grouped
 
     whole = with_row(docs, id=F.col(doc_id))
     joined = whole.join(grouped, whole["id"].eqNullSafe(grouped["c_id"]), "left")

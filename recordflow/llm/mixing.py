@@ -126,6 +126,9 @@ def mix_sources(
         F.col("source").alias("s_source"), F.col("run").alias("s_run"), F.coalesce(F.sum("words").over(before), F.lit(0)).alias("base")
     )
 
+    if sum(-(-r[2] // ROWS_PER_RUN) for r in known) <= 500_000:
+        starts = F.broadcast(starts)
+
     full = with_row(rows, source=source, size=weight, order=order)
     full = full.join(plan, same(full, plan)).withColumn("run", run)
     earlier = Window.partitionBy("source", "run").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)

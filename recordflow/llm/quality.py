@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.text import evaluated_once
 from recordflow.llm.common import BLANK, NOT_BLANK, blank_words, stored, unpack_row, with_row
+from recordflow.operators.joins import fits_broadcast
 
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
@@ -119,8 +120,10 @@ def apply_rules(judged: DataFrame, host: str = "source", max_rate: float = MAX_H
     are worked out once.
     """
     judged = stored(judged, "rule_metrics")
-    rates = host_rates(judged, host)
+    rates = stored(host_rates(judged, host), "host_rates")
     bad = rates.select(F.col("host").alias("h_host"), F.col("rate").alias("h_rate"))
+    if fits_broadcast(rates, ["host"], 32 << 20):
+        bad = F.broadcast(bad)
     rows = with_row(judged, host=judged[f"`{host}`"], failed=judged["base_failed"])
     found = rows.join(bad, rows["host"] == bad["h_host"], "left")
     kept = ~F.col("failed") & (F.coalesce("h_rate", F.lit(0.0)) <= max_rate)

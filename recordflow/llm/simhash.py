@@ -167,7 +167,10 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose id names their group in ``groups``; of repeated ids one row."""
-    first = stored(groups.where(F.col("id").eqNullSafe(F.col("component"))).select(F.col("id").alias("k_id")), "group_heads")
-    heads = first.distinct()
-    kept = docs.join(heads, docs[doc_id].eqNullSafe(heads["k_id"]), "left_semi")
-    return kept if first.count() == heads.count() else kept.dropDuplicates([doc_id])
+    others = groups.where(~F.col("id").eqNullSafe(F.col("component"))).select(F.col("id").alias("k_id"))
+    others = stored(others, "group_members")
+    # Most documents stay, so the ids that go are the smaller table.
+    gone = F.broadcast(others) if others.count() * 32 <= 64 << 20 else others
+    kept = docs.join(gone, docs[doc_id].eqNullSafe(gone["k_id"]), "left_anti")
+    repeated = groups.where(F.col("id").eqNullSafe(F.col("component"))).groupBy("id").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates([doc_id])
