@@ -9,8 +9,9 @@ column), so the de-duplicating shuffle stays narrow and needs no sort.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.records import access_log_fields, access_log_instant, app_log_fields, epoch_seconds, hour_start
@@ -145,7 +146,9 @@ def hourly_hits(raw: DataFrame) -> DataFrame:
 
 def distinct_clients_per_day(raw: DataFrame, rsd: float = 0.004) -> DataFrame:
     """(day, clients): HyperLogLog++ estimate of distinct addresses per UTC day."""
-    lines = timed_lines(raw, ["remote_addr"])
+    # Copies of a line cannot change a distinct count.
+    lines = access_lines(raw, ["complete", "instant", "remote_addr"], dedupe=False)
+    lines = lines.where(F.col("complete") & F.col("instant").isNotNull())
     return lines.groupBy(F.to_date("instant").alias("day")).agg(
         F.approx_count_distinct("remote_addr", rsd).cast("double").alias("clients")
     )
@@ -191,8 +194,9 @@ def regex_match_counts(raw: DataFrame, pattern: str) -> DataFrame:
     Matches are counted over distinct (file, offset) lines, most frequent
     first, ties by match text; ranks cover every distinct match.
     """
-    lines = raw.select("file", "offset", "value").distinct()
-    matches = lines.select(F.explode(F.regexp_extract_all("value", F.lit(pattern), 0)).alias("match"))
+    found = evaluated_once(F.regexp_extract_all("value", F.lit(pattern), 0))
+    lines = raw.select("file", "offset", found.alias("found")).where(F.size("found") > 0).distinct()
+    matches = lines.select(F.explode("found").alias("match"))
     counts = matches.groupBy("match").agg(F.count(F.lit(1)).alias("count"))
     ranked = with_global_position(counts, [F.desc("count"), F.asc("match")], "rank")
     return ranked.select("rank", "match", "count")
@@ -232,7 +236,8 @@ def level_counts(raw: DataFrame) -> DataFrame:
 
 def route_lines(raw: DataFrame, routes=ROUTES) -> DataFrame:
     """(route, value): each distinct line text once per route whose word it contains."""
-    texts = raw.select("value").distinct()
+    wanted = reduce(Column.__or__, [F.col("value").contains(word) for _, word in routes])
+    texts = raw.select("value").where(wanted).distinct()
     tags = F.array_compact(F.array(*[F.when(F.col("value").contains(word), F.lit(name)) for name, word in routes]))
     return texts.select(F.explode(tags).alias("route"), "value")
 

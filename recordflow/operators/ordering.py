@@ -80,8 +80,9 @@ def with_group_position(
     group occupies one run of consecutive positions, and the group's first
     position (one row per group, from partial aggregation) is subtracted.
     That table is broadcast when measured small and joined by a shuffle
-    otherwise, where its single row per key lets AQE split a hot group's
-    side. Group keys must be non-null.
+    otherwise; it is checkpointed first, because adaptive execution splits a
+    hot group's side only if the other side is not aggregated on the same
+    key. Group keys must be non-null.
     """
     from recordflow.operators.joins import fits_broadcast
 
@@ -91,6 +92,8 @@ def with_group_position(
     text_cols = [f.name for f in firsts.schema.fields if f.dataType.simpleString() == "string"]
     if fits_broadcast(firsts, text_cols):
         firsts = F.broadcast(firsts)
+    else:
+        firsts = firsts.checkpoint(eager=True)
     joined = ranked.join(firsts, group)
     out = joined.withColumn(name, F.col("_gpos") - F.col("_gfirst") + 1)
     return out.select(*df.columns, name)

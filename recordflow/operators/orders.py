@@ -85,10 +85,10 @@ def totals_by_product(order_lines: DataFrame, products: DataFrame) -> DataFrame:
 def missing_products(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """(product_id, lines, orders) for order lines whose id is not in the catalog."""
     ids = products.select("product_id").distinct()
-    missing = order_lines.join(ids, "product_id", "left_anti")
-    return missing.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.countDistinct("order_id").alias("orders")
-    )
+    # One row per product before the join, so a hot product is not shuffled line by line.
+    per_order = order_lines.groupBy("product_id", "order_id").agg(F.count(F.lit(1)).alias("lines"))
+    per = per_order.groupBy("product_id").agg(F.sum("lines").alias("lines"), F.count("order_id").alias("orders"))
+    return per.join(ids, "product_id", "left_anti")
 
 
 def top_price_per_order(order_lines: DataFrame, buckets: int = 3) -> DataFrame:

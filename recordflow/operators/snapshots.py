@@ -62,13 +62,15 @@ class SnapshotTable:
     # --------------------------------------------------------------- writes
     def merge(
         self,
-        batch_id: str,
+        batch_id: str | None,
         updates: DataFrame,
         combine: Callable[[DataFrame | None, DataFrame], DataFrame],
     ) -> bool:
         """Apply ``updates`` once: new rows = ``combine(current, updates)``.
 
         Returns False (and changes nothing) when ``batch_id`` was applied.
+        Without a batch id the updates are always applied, for merges that
+        give the same rows however often they run.
         """
         applied = self.applied_batches()
         if batch_id in applied:
@@ -77,7 +79,7 @@ class SnapshotTable:
         versions = self.versions()
         target = self._dir((versions[-1] if versions else 0) + 1)
         combine(current, updates).write.mode("overwrite").parquet(target + "/data")
-        self._write_batches(target, applied | {batch_id})
+        self._write_batches(target, applied | ({batch_id} if batch_id else set()))
         return True
 
     def _write_batches(self, target: str, batches: Iterable[str]) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators import logs as L
-from recordflow.session import work_path
+from recordflow.session import dataset_key, work_path
 from recordflow.sinks.text import delimited_line, write_lines
 from recordflow.sources.tables import read_table
 
@@ -195,7 +195,7 @@ def access_log_field_filter(spark: SparkSession, root: str, out: str | None = No
     the kept/dropped counts to ``<out>/counters`` from the same pass.
     Returns the kept (file, offset, value) rows.
     """
-    base = out or work_path(spark, "access_log_field_filter")
+    base = out or work_path(spark, "access_log_field_filter", dataset_key(root))
     lines = L.access_lines(_access(spark, root), ["complete"], keep=["value"])
     obs = Observation("access_log_field_filter")
     observed = lines.observe(
@@ -216,7 +216,7 @@ def access_log_clean(spark: SparkSession, root: str, out: str | None = None) ->
     status is not an integer (``<out>/quarantine``) and the valid/invalid
     counts (``<out>/counters``). Returns the cleaned rows.
     """
-    base = out or work_path(spark, "access_log_clean")
+    base = out or work_path(spark, "access_log_clean", dataset_key(root))
     parsed = L.parsed_for_cleaning(_access(spark, root)).persist(StorageLevel.DISK_ONLY)
     obs = Observation("access_log_clean")
     observed = parsed.observe(
@@ -283,7 +283,7 @@ def app_log_route_by_level(spark: SparkSession, root: str, out: str | None = Non
 
     A rerun replaces earlier output. Returns the (route, value) rows.
     """
-    base = out or work_path(spark, "app_log_route_by_level")
+    base = out or work_path(spark, "app_log_route_by_level", dataset_key(root))
     routed = L.route_lines(_app(spark, root))
     routed.write.mode("overwrite").parquet(base + "/rows")
     rows = spark.read.parquet(base + "/rows")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators import orders as O
 from recordflow.operators.snapshots import SnapshotTable
-from recordflow.session import dataset_key, work_path
+from recordflow.session import dataset_key, fresh_path, work_path
 from recordflow.sinks.text import delimited_line, write_bucketed, write_lines
 from recordflow.sources.tables import read_table
 
@@ -89,7 +89,7 @@ def orders_missing_products(spark: SparkSession, root: str) -> DataFrame:
 
 def top_price_per_order(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Highest price per order in three outputs ``bucket=0..2``, each ordered by order id."""
-    base = out or work_path(spark, "top_price_per_order")
+    base = out or work_path(spark, "top_price_per_order", dataset_key(root))
     top = O.top_price_per_order(read_table(spark, root, "order_lines"))
     top.write.mode("overwrite").parquet(base + "/rows")
     rows = spark.read.parquet(base + "/rows")
@@ -99,7 +99,7 @@ def top_price_per_order(spark: SparkSession, root: str, out: str | None = None)
 
 def write_joined_orders_text(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Joined order lines written as tab-separated text, nulls as 'null'; read back."""
-    out = out or work_path(spark, "write_joined_orders_text")
+    out = out or work_path(spark, "write_joined_orders_text", dataset_key(root))
     joined = O.broadcast_lookup_join(*_tables(spark, root))
     write_lines(joined, out, delimited_line(["order_id", "product_id", "quantity", "name"]))
     return spark.read.text(out)
@@ -111,9 +111,10 @@ def products_dimension_upsert(spark: SparkSession, root: str, table: str | None
     Batch 1 is the catalog lines up to the median line number, batch 2 the
     rest. An id takes an incoming row only when its ``line_no`` is higher.
     The split point does not change the result, so an approximate median is
-    used; re-merging a batch is skipped.
+    used; re-merging a batch is skipped. Without ``table`` every run builds
+    a new one from the catalog as it is now.
     """
-    path = table or work_path(spark, "products_dimension_upsert", dataset_key(root))
+    path = table or fresh_path(spark, "products_dimension_upsert")
     products = read_table(spark, root, "products").select("product_id", "name", "line_no")
     median = products.agg(F.percentile_approx("line_no", 0.5, 10000).alias("m")).collect()[0]["m"]
     t = SnapshotTable(spark, path)

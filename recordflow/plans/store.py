@@ -142,7 +142,7 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
 
 def checksum_manifest_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """A fresh (path, length, md5) manifest, written as a Parquet table and read back."""
-    out = out or work_path(spark, "checksum_manifest_build")
+    out = out or work_path(spark, "checksum_manifest_build", dataset_key(root))
     S.digests(_files(spark, root)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -158,7 +158,7 @@ def extract_packed(spark: SparkSession, root: str, pattern: str = LEGAL_FOLDER_P
     Selection reads only the container; a folder pattern becomes a prefix
     filter pushed into the Parquet scan.
     """
-    container = out or work_path(spark, "extract_packed", "container")
+    container = out or work_path(spark, "extract_packed", "container", dataset_key(root))
     pack_small_files(spark, root, container)
     return read_packed(spark, container).where(S.glob_filter(pattern))
 
@@ -194,8 +194,8 @@ def manifest_refresh_upsert(spark: SparkSession, root: str, table: str | None =
     """Bring a stored manifest up to date with the current files.
 
     The table starts as ``file_manifest``; the current listing is merged
-    into it in place. The merge of a listing is keyed by a fingerprint of
-    its rows, so merging the same listing again changes nothing. Counts of
+    into it in place. Merging the same listing again changes no row, and an
+    earlier state of the files can come back. Counts of
     inserted, replaced and deleted entries go to ``<table>_counts/``.
     """
     path = table or work_path(spark, "manifest_refresh_upsert", dataset_key(root))
@@ -203,12 +203,6 @@ def manifest_refresh_upsert(spark: SparkSession, root: str, table: str | None =
     manifest = _manifest(spark, root).select("path", "length", "md5").distinct()
     t.merge("initial manifest", manifest, lambda current, rows: rows)
     listing = S.digests(_files(spark, root))
-    fp = listing.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.xxhash64("path", "length", "md5").cast("decimal(20,0)")), F.lit(0)).alias("h"),
-    ).first()
-    batch = f"listing {fp['n']} {fp['h']}"
-
     def combine(current, rows):
         merged, counts = S.merge_listing(current, rows)
         c = counts.first().asDict()
@@ -218,5 +212,5 @@ def manifest_refresh_upsert(spark: SparkSession, root: str, table: str | None =
         log.info("manifest refresh: %s", c)
         return merged
 
-    t.merge(batch, listing, combine)
+    t.merge(None, listing, combine)
     return t.read().select("path", "length", "md5")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recordflow.functions.records import split_traffic, traffic_fields
 from recordflow.functions.text import evaluated_once
 from recordflow.operators import traffic as T
-from recordflow.session import dataset_key, work_path
+from recordflow.session import dataset_key, fresh_path, work_path
 from recordflow.sinks.text import delimited_line, write_bucketed, write_delimited, write_lines
 from recordflow.sources.tables import read_table
 
@@ -161,7 +161,7 @@ def traffic_totals(spark: SparkSession, root: str, out: str | None = None) -> Da
     (replacing earlier output), bad records to ``<out>/quarantine`` and the
     valid/invalid counts to ``<out>/counters``; returns the totals read back.
     """
-    base = out or work_path(spark, "traffic_totals")
+    base = out or work_path(spark, "traffic_totals", dataset_key(root))
     recs = _parsed_once(_raw(spark, root))
     obs = Observation("traffic_quality")
     observed = recs.observe(
@@ -178,7 +178,7 @@ def traffic_totals(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 def traffic_totals_by_prefix(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per-phone totals in five outputs ``bucket=0`` .. ``bucket=4`` by phone prefix."""
-    base = out or work_path(spark, "traffic_totals_by_prefix")
+    base = out or work_path(spark, "traffic_totals_by_prefix", dataset_key(root))
     recs = _parsed_once(_raw(spark, root))
     obs = Observation("traffic_quality_by_prefix")
     observed = recs.observe(
@@ -196,7 +196,7 @@ def traffic_totals_by_prefix(spark: SparkSession, root: str, out: str | None = N
 
 def traffic_global_sort(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every valid record by upload descending, numbered; files hold rows in order."""
-    base = out or work_path(spark, "traffic_global_sort")
+    base = out or work_path(spark, "traffic_global_sort", dataset_key(root))
     ranked = T.global_sort(T.valid_records(_raw(spark, root)))
     ranked.sortWithinPartitions("position").write.mode("overwrite").parquet(base)
     return spark.read.parquet(base)
@@ -208,7 +208,7 @@ def traffic_partitioned_sort(spark: SparkSession, root: str, out: str | None = N
     Writes one ordered text output per bucket (``bucket=<n>/``) and returns
     the numbered rows.
     """
-    base = out or work_path(spark, "traffic_partitioned_sort")
+    base = out or work_path(spark, "traffic_partitioned_sort", dataset_key(root))
     ranked = T.partitioned_sort(T.valid_records(_raw(spark, root)))
     ranked.write.mode("overwrite").parquet(base + "/rows")
     rows = spark.read.parquet(base + "/rows")
@@ -304,9 +304,10 @@ def traffic_totals_upsert(spark: SparkSession, root: str, table: str | None = No
 
     Batch 1 is the files whose name carries a date from 20260301 to
     20260304, batch 2 all other files; batch 1 loads the empty table and
-    batch 2 is merged into it. Returns the table afterwards.
+    batch 2 is merged into it. Returns the table afterwards. Without
+    ``table`` every run builds a new one from the files as they are now.
     """
-    path = table or work_path(spark, "traffic_totals_upsert", dataset_key(root))
+    path = table or fresh_path(spark, "traffic_totals_upsert")
     raw = _raw(spark, root)
     day = F.regexp_extract("file", r"(20[0-9]{6})", 1)
     first = (day >= F.lit("20260301")) & (day <= F.lit("20260304"))

@@ -13,23 +13,22 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.text import tokens
 from recordflow.operators import words as W
-from recordflow.session import work_path
+from recordflow.session import dataset_key, work_path
 from recordflow.sinks.text import pack_files, write_delimited
 from recordflow.sources.files import read_lines, read_packed, small_file_packing
 from recordflow.sources.tables import read_table
 
-_COUNT_LINE = r"(?s)^(.*)\t([0-9]+)$"
 
+def _counted(counts: DataFrame, out: str, **text_options) -> DataFrame:
+    """Store ``counts`` exactly beside ``out``, write them to ``out`` as text, and return the stored rows.
 
-def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Read '<word>\\t<count>' lines back as (word, count); words may hold tabs."""
-    lines = spark.read.text(path)
-    extra = [c for c in lines.columns if c != "value"]
-    return lines.select(
-        *extra,
-        F.regexp_extract("value", _COUNT_LINE, 1).alias("word"),
-        F.regexp_extract("value", _COUNT_LINE, 2).cast("long").alias("count"),
-    )
+    Text read back can lose a byte-order mark at the start of a file.
+    """
+    spark = counts.sparkSession
+    counts.write.mode("overwrite").parquet(out + "_rows")
+    rows = spark.read.schema(counts.schema).parquet(out + "_rows")
+    write_delimited(rows, out, ["word", "count"], **text_options)
+    return rows
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
@@ -43,23 +42,20 @@ def word_counts_of_files(files: DataFrame) -> DataFrame:
 
 def word_count_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Count every token of all text files; write '<word>\\t<count>' lines, replacing ``out``."""
-    out = out or work_path(spark, "word_count_job")
-    write_delimited(word_counts_of_files(_files(spark, root)), out, ["word", "count"])
-    return read_word_counts(spark, out)
+    out = out or work_path(spark, "word_count_job", dataset_key(root))
+    return _counted(word_counts_of_files(_files(spark, root)), out)
 
 
 def word_count_folder(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Entry point: count the tokens of every file under ``input_folder`` by line.
 
     Writes '<word>\\t<count>' lines to ``output_folder``, replacing earlier
-    output, and returns them read back.
+    output, and returns the rows.
     """
     from recordflow.sinks.text import refuse_overlap
 
     refuse_overlap(output_folder, input_folder)
-    counts = W.word_count(read_lines(spark, input_folder))
-    write_delimited(counts, output_folder, ["word", "count"])
-    return read_word_counts(spark, output_folder)
+    return _counted(W.word_count(read_lines(spark, input_folder)), output_folder)
 
 
 def small_files_word_count_folder(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
@@ -68,9 +64,7 @@ def small_files_word_count_folder(spark: SparkSession, input_folder: str, output
 
     refuse_overlap(output_folder, input_folder)
     with small_file_packing(spark):
-        counts = W.word_count(read_lines(spark, input_folder))
-        write_delimited(counts, output_folder, ["word", "count"])
-    return read_word_counts(spark, output_folder)
+        return _counted(W.word_count(read_lines(spark, input_folder)), output_folder)
 
 
 def small_files_word_count(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -79,31 +73,34 @@ def small_files_word_count(spark: SparkSession, root: str, out: str | None = Non
     The table holds many files per Parquet row group, so files are already
     read many to a task; lines never join across files.
     """
-    out = out or work_path(spark, "small_files_word_count")
+    out = out or work_path(spark, "small_files_word_count", dataset_key(root))
     with small_file_packing(spark):
-        write_delimited(word_counts_of_files(_files(spark, root)), out, ["word", "count"])
-    return read_word_counts(spark, out)
+        return _counted(word_counts_of_files(_files(spark, root)), out)
 
 
 def word_count_by_parity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Word count in two outputs, ``bucket=0`` and ``bucket=1``, by first-character parity."""
-    out = out or work_path(spark, "word_count_by_parity")
+    out = out or work_path(spark, "word_count_by_parity", dataset_key(root))
     counts = W.with_parity_bucket(word_counts_of_files(_files(spark, root)))
-    write_delimited(counts, out, ["word", "count"], partition_by=["bucket"])
-    back = read_word_counts(spark, out)
-    return back.select(F.col("bucket").cast("int").alias("bucket"), "word", "count")
+    rows = _counted(counts, out, partition_by=["bucket"])
+    return rows.select(F.col("bucket").cast("int").alias("bucket"), "word", "count")
 
 
 def compressed_word_count(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Word count written as bzip2-compressed text, returned decompressed."""
-    out = out or work_path(spark, "compressed_word_count")
-    write_delimited(word_counts_of_files(_files(spark, root)), out, ["word", "count"], codec="bzip2")
-    return read_word_counts(spark, out)
+    """Word count written as bzip2-compressed '<count>\\t<word>' lines, returned decompressed.
+
+    The count comes first so that no line begins with a character that
+    readers drop at the start of a file.
+    """
+    out = out or work_path(spark, "compressed_word_count", dataset_key(root))
+    write_delimited(word_counts_of_files(_files(spark, root)), out, ["count", "word"], codec="bzip2")
+    split = lambda part: F.regexp_extract("value", r"(?s)^([0-9]+)\t(.*)$", part)
+    return spark.read.text(out).select(split(2).alias("word"), split(1).cast("long").alias("count"))
 
 
 def pack_small_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Pack every file, unsplit and zero-byte files included, into one (path, content) container."""
-    out = out or work_path(spark, "pack_small_files")
+    out = out or work_path(spark, "pack_small_files", dataset_key(root))
     pack_files(_files(spark, root), out)
     return read_packed(spark, out)
 
@@ -113,13 +110,13 @@ def packed_word_count(spark: SparkSession, root: str, out: str | None = None) ->
 
     The count starts only after the packing write has succeeded.
     """
-    container = pack_small_files(spark, root, out or work_path(spark, "packed_word_count", "container"))
+    container = pack_small_files(spark, root, out or work_path(spark, "packed_word_count", "container", dataset_key(root)))
     return word_counts_of_files(container)
 
 
 def term_frequencies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """(word, doc, count) per base-name document, written for the next stage."""
-    out = out or work_path(spark, "term_frequencies")
+    out = out or work_path(spark, "term_frequencies", dataset_key(root))
     W.term_frequencies(_files(spark, root)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -129,7 +126,7 @@ def inverted_index(spark: SparkSession, root: str, out: str | None = None) -> Da
 
     Text lines are '<word>' followed by '  <doc>--><count>' for each posting.
     """
-    base = out or work_path(spark, "inverted_index")
+    base = out or work_path(spark, "inverted_index", dataset_key(root))
     tf = term_frequencies(spark, root, base + "/term_frequencies")
     index = W.inverted_index(tf)
     line = F.concat(

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NULL_TEXT = "null"
 
 
 def _norm(p: str) -> str:
-    p = p.rstrip("/")
-    for scheme in ("file://", "file:"):
-        if p.startswith(scheme):
-            p = p[len(scheme):]
-    return posixpath.normpath(p)
+    """``p`` with scheme and host spelled out; missing ones are those of the session's default file system."""
+    parts = urlsplit(p)
+    spark = SparkSession.getActiveSession()
+    default = urlsplit(spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") if spark else "file:///")
+    scheme = parts.scheme or default.scheme
+    host = parts.netloc or (default.netloc if scheme == default.scheme else "")
+    return f"{scheme}://{host}{posixpath.normpath(parts.path or '/')}"
 
 
 def refuse_overlap(out: str, *inputs: str) -> None:
@@ -77,7 +80,7 @@ def write_lines(
 ) -> None:
     """Write one text line per row, replacing whatever ``out`` held before.
 
-    ``line`` defaults to the ``value`` column. ``codec`` is any Hadoop text
+    ``line`` defaults to the ``value`` column. ``codec`` is any text
     codec name (bzip2, gzip, lz4, deflate, ...). With ``partition_by`` each
     value gets its own ``name=value`` sub-folder.
     """
@@ -137,18 +140,9 @@ def write_bucketed(
     w.text(out)
 
 
-def pack_files(files: DataFrame, out: str, fmt: str = "parquet") -> None:
-    """Pack (path, content) rows into one container keyed by full path.
+def pack_files(files: DataFrame, out: str) -> None:
+    """Pack (path, content) rows into one Parquet container keyed by full path.
 
-    Parquet is the default container; ``sequencefile`` writes Hadoop
-    SequenceFiles of (Text path, BytesWritable content). Zero-byte files are
-    kept. The container replaces whatever ``out`` held before.
+    Zero-byte files are kept. The container replaces whatever ``out`` held before.
     """
-    rows = files.select(F.col("path").cast("string"), F.col("content").cast("binary"))
-    if fmt == "parquet":
-        rows.write.mode("overwrite").parquet(out)
-        return
-    if fmt == "sequencefile":
-        rows.rdd.map(lambda r: (r[0], bytes(r[1]))).saveAsSequenceFile(out)
-        return
-    raise ValueError(f"unknown container format {fmt!r}")
+    files.select(F.col("path").cast("string"), F.col("content").cast("binary")).write.mode("overwrite").parquet(out)

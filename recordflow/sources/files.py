@@ -122,7 +122,7 @@ def read_whole_files(spark: SparkSession, path: str, include_empty: bool = True)
         .option("recursiveFileLookup", "true")
         .load(path)
         .select(
-            F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B"))).alias("path"),
+            F.col("path"),
             F.col("modificationTime").alias("modified"),
             F.col("length"),
             F.col("content"),
@@ -162,16 +162,6 @@ def _list_empty_files(spark: SparkSession, path: str) -> list:
     return out
 
 
-def read_packed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_packed(spark: SparkSession, path: str) -> DataFrame:
     """A container written by ``pack_files``: one (path, content) row per member."""
-    if fmt == "parquet":
-        return spark.read.parquet(path).select("path", "content")
-    if fmt == "sequencefile":
-        rdd = spark.sparkContext.sequenceFile(
-            path, "org.apache.hadoop.io.Text", "org.apache.hadoop.io.BytesWritable"
-        )
-        schema = T.StructType(
-            [T.StructField("path", T.StringType()), T.StructField("content", T.BinaryType())]
-        )
-        return spark.createDataFrame(rdd.map(lambda kv: (kv[0], bytearray(kv[1]))), schema)
-    raise ValueError(f"unknown container format {fmt!r}")
+    return spark.read.parquet(path).select("path", "content")
