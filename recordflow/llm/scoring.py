@@ -26,7 +26,7 @@ UNITS = 16
 GROUP = 32  # words in a class of frequent words
 HEAD = 1024  # frequent words, END among them
 ENDINGS = 32  # classes of the other words
-LISTED = 100_000  # words whose counts travel to every task
+LISTED = 100_000  # at most so many words' counts travel to every task
 SMOOTHING = 0.1
 END = b""  # no word is empty
 
@@ -289,7 +289,12 @@ def score_documents(docs: DataFrame, training: Column, doc_id: str = "doc_id", t
     total = sum(c[0] for c in classes.values()) + n_docs
     distinct = sum(c[1] for c in classes.values()) + (n_docs > 0)
 
-    top = [(r["word"].encode(), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(LISTED).collect()]
+    # The least count a listed word must have, from how many words have how large a count.
+    step = F.floor(8 * F.log2("n"))
+    sizes = sorted(counts.groupBy(step).count().collect(), reverse=True)
+    fitting = [r[0] for r, words in zip(sizes, np.cumsum([r[1] for r in sizes])) if words <= LISTED]
+    listed = counts.where(step >= (fitting[-1] if fitting else 1 << 30))
+    top = [(r["word"].encode(), r["n"]) for r in listed.collect()]
     top = sorted([*top, (END, n_docs)], key=lambda x: (-x[1], x[0]))
     cut = next(i for i, x in enumerate(top) if x[0] == END)
     if cut >= HEAD:  # the end of text always has its own place
