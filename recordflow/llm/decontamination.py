@@ -105,11 +105,17 @@ def contamination(
     candidates = candidates.join(F.broadcast(bodies) if light else bodies, "window")
     grouped = candidates.select("id", F.struct("start", "words", "items").alias("c")).groupBy("id").agg(F.collect_list("c").alias("cs"))
     grouped = stored(grouped.select(F.col("id").alias("c_id"), "cs"), "candidates")
-    few = grouped.agg(F.coalesce(F.sum(F.size("cs")), F.lit(0))).first()[0] * WINDOW * 32 <= 32 << 20
-    grouped = F.broadcast(grouped) if few else grouped
-
     whole = with_row(docs, id=F.col(doc_id))
-    joined = whole.join(grouped, whole["id"].eqNullSafe(grouped["c_id"]), "left")
+    same_id = lambda other, name: whole["id"].eqNullSafe(other[name])
+    named = grouped.select(F.col("c_id").alias("n_id"))
+    if fits_broadcast(named.select(F.col("n_id").cast("string").alias("n_id")), ["n_id"], 64 << 20):
+        # Only texts with a candidate move to meet it; all others stay where they are read.
+        named = F.broadcast(named)
+        searched = whole.join(named, same_id(named, "n_id"), "left_semi").join(grouped, same_id(grouped, "c_id"))
+        others = whole.join(named, same_id(named, "n_id"), "left_anti")
+        joined = searched.select("row", "cs").union(others.select("row", F.lit(None).cast(grouped.schema["cs"].dataType)))
+    else:
+        joined = whole.join(grouped, same_id(grouped, "c_id"), "left")
     joined = joined.select("row", "cs", plain_words(F.col("row")[text]).alias("w"))
     same = F.filter("cs", lambda c: F.slice("w", c["start"] + 1, F.size(c["words"])) == c["words"])
     found = joined.select("row", F.size("w").alias("n"), evaluated_once(F.when(F.col("cs").isNotNull(), same)).alias("found"))
