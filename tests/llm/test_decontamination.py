@@ -2,6 +2,7 @@ import hashlib
 import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from recordflow.llm import decontamination, queries
@@ -33,7 +34,10 @@ def brute(docs, items):
     return out
 
 
-def test_every_occurrence_is_found_as_by_looking_at_every_place(spark):
+@pytest.mark.parametrize("small", [True, False])
+def test_every_occurrence_is_found_as_by_looking_at_every_place(spark, monkeypatch, small):
+    if not small:  # as if no table were small enough to travel to every task
+        monkeypatch.setattr(decontamination, "fits_broadcast", lambda *args: False)
     text = {r[0]: r[1] for r in odd_rows()}
     long = text[203].split()
     items = [(1, " ".join(long[100:130])), (2, " ".join(long[5:13])), (3, "THE, of"), (4, None), (5, "..."), (6, "no text has zyzzyva here"), (7, "a Évident")]
