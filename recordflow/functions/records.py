@@ -174,7 +174,7 @@ def phone_prefix_bucket(phone: Column | str) -> Column:
 
 _ENTRY = r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}) ([^ ]+) \[([^\]]*)\]"
 # An entry followed by the ' - ' that separates the message.
-_ENTRY_WITH_MESSAGE = _ENTRY + " - "
+ENTRY_WITH_MESSAGE = _ENTRY + " - "
 
 
 def app_log_fields(value: Column | str = "value") -> dict[str, Column]:
@@ -191,7 +191,7 @@ def app_log_fields(value: Column | str = "value") -> dict[str, Column]:
     dash = F.instr(v, " - ")
     return {
         "is_entry": is_entry,
-        "is_message_entry": v.rlike(_ENTRY_WITH_MESSAGE),
+        "is_message_entry": v.rlike(ENTRY_WITH_MESSAGE),
         "level": F.when(is_entry, F.regexp_extract(v, _ENTRY, 2)),
         "logger": F.when(is_entry, F.regexp_extract(v, _ENTRY, 3)),
         "message": F.when(is_entry & (dash > 0), F.substring(v, dash + 3, 1 << 30)),

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.records import access_log_fields, access_log_instant, app_log_fields, epoch_seconds, hour_start
+from recordflow.functions.records import ENTRY_WITH_MESSAGE, access_log_fields, access_log_instant, app_log_fields, epoch_seconds, hour_start
 from recordflow.functions.text import evaluated_once, select_parsed, tokens
 from recordflow.operators.ordering import fill_forward_in_chunks, with_global_position
 
@@ -188,6 +188,36 @@ def sessions(raw: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ).drop("_s")
 
 
+def page_flow(raw: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """(from_path, to_path, steps): how often one path follows another within a client's visit.
+
+    Lines are those of ``clean`` with a well-formed time. A visit's first path
+    comes from null and its last one leads to null. As in ``sessions``, visits
+    can only break between buckets of ``gap_minutes``, so each bucket is
+    ordered by itself and only the ends of buckets meet per client.
+    """
+    gap_s = gap_minutes * 60
+    lines = timed_lines(raw, ["status_below_400", "remote_addr", "request"]).where("status_below_400")
+    views = lines.select(
+        "remote_addr", F.floor(epoch_seconds(F.col("instant")) / gap_s).alias("_b"),
+        F.struct("instant", "file", "offset", F.col("request").alias("path")).alias("v"),
+    )
+    inside = views.select("v", F.lag("v.path").over(Window.partitionBy("remote_addr", "_b").orderBy("v")).alias("from_path"))
+    inside = inside.where(F.col("from_path").isNotNull()).select("from_path", F.col("v.path").alias("to_path"))
+    ends = views.groupBy("remote_addr", "_b").agg(F.min("v").alias("first"), F.max("v").alias("last"))
+    w = Window.partitionBy("remote_addr").orderBy("_b")
+    ends = ends.select("first", "last", F.lag("last").over(w).alias("before"), F.lead("first").over(w).alias("after"))
+    joined = lambda a, b: F.coalesce(F.col(b)["instant"] < F.timestamp_add("SECOND", F.lit(gap_s), F.col(a)["instant"]), F.lit(False))
+    step = lambda a, b: F.struct(a.alias("from_path"), b.alias("to_path"))
+    nowhere = F.lit(None).cast("string")
+    between = F.array(
+        step(F.when(joined("before", "first"), F.col("before.path")), F.col("first.path")),
+        F.when(~joined("last", "after"), step(F.col("last.path"), nowhere)),
+    )
+    steps = inside.unionByName(ends.select(F.explode(F.array_compact(between)).alias("s")).select("s.*"))
+    return steps.groupBy("from_path", "to_path").agg(F.count(F.lit(1)).alias("steps"))
+
+
 def regex_match_counts(raw: DataFrame, pattern: str) -> DataFrame:
     """(rank, match, count): every non-overlapping leftmost-longest match of ``pattern``.
 
@@ -234,6 +264,26 @@ def level_counts(raw: DataFrame) -> DataFrame:
     return app_entries(raw).groupBy("level", "logger").agg(F.count(F.lit(1)).alias("count"))
 
 
+def message_shapes(raw: DataFrame) -> DataFrame:
+    """(level, logger, shape, entries, first_seen, last_seen) over entries with a message.
+
+    A shape is the message with its variable words masked: ``name=value``
+    becomes ``name=*``, and a word with a digit or single quote ``*``.
+    """
+    p = app_log_fields("value")
+    words = F.split(F.regexp_replace("value", ENTRY_WITH_MESSAGE, ""), " ", -1)
+    masked = F.transform(
+        words,
+        lambda w: F.when(w.contains("="), F.concat(F.substring_index(w, "=", 1), F.lit("=*"))).when(w.rlike("[0-9']"), "*").otherwise(w),
+    )
+    shape = F.when(p["is_message_entry"], F.array_join(masked, " "))
+    fields = {"level": p["level"], "logger": p["logger"], "shape": shape, "time": F.substring("value", 1, 23)}
+    entries = select_parsed(raw, LINE_KEY, fields).where(F.col("shape").isNotNull()).distinct()
+    return entries.groupBy("level", "logger", "shape").agg(
+        F.count(F.lit(1)).alias("entries"), F.min("time").alias("first_seen"), F.max("time").alias("last_seen")
+    )
+
+
 def route_lines(raw: DataFrame, routes=ROUTES) -> DataFrame:
     """(route, value): each distinct line text once per route whose word it contains."""
     wanted = reduce(Column.__or__, [F.col("value").contains(word) for _, word in routes])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.hashing import hash_bucket
-from recordflow.operators.joins import hot_keys, lookup_join, salted_left_join
+from recordflow.operators.joins import fits_broadcast, hot_keys, lookup_join, salted_left_join
 
 
 def current_products(products: DataFrame) -> DataFrame:
@@ -100,3 +100,23 @@ def top_price_per_order(order_lines: DataFrame, buckets: int = 3) -> DataFrame:
     """
     per = order_lines.where(F.col("price").isNotNull()).groupBy("order_id").agg(F.max("price").alias("price"))
     return per.select(hash_bucket("order_id", buckets).alias("bucket"), "order_id", "price")
+
+
+def bought_together(order_lines: DataFrame) -> DataFrame:
+    """(a, b, orders, orders_a, orders_b, lift) for products a < b that share an order.
+
+    ``lift`` tells how much more often than chance both are in one order. The
+    pairs of a popular product are counted in each task before they meet.
+    """
+    held = order_lines.select("order_id", "product_id").distinct().checkpoint(eager=True)
+    n = held.select("order_id").distinct().count()
+    per_product = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    small = fits_broadcast(per_product, ["product_id"])
+    first = held.select("order_id", F.col("product_id").alias("a"))
+    second = held.select("order_id", F.col("product_id").alias("b"))
+    pairs = first.join(second, "order_id").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders"))
+    for side in ("a", "b"):
+        counts = per_product.select(F.col("product_id").alias(side), F.col("n").alias(f"orders_{side}"))
+        pairs = pairs.join(F.broadcast(counts) if small else counts.checkpoint(eager=True), side)
+    lift = F.col("orders") * F.lit(float(n)) / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("a", "b", "orders", "orders_a", "orders_b", lift.alias("lift"))

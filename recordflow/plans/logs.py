@@ -112,6 +112,18 @@ SELECT remote_addr, min(instant) AS session_start, max(instant) AS session_end,
 FROM numbered GROUP BY remote_addr, s
 """
 
+ACCESS_LOG_PAGE_FLOW_SQL = ACCESS_TOKENS_SQL + """,
+views AS (
+  SELECT t[7] AS path, instant, lag(t[7]) OVER w AS p, lag(instant) OVER w AS before, lead(instant) OVER w AS after
+  FROM parsed WHERE complete AND below_400 AND instant IS NOT NULL
+  WINDOW w AS (PARTITION BY t[1] ORDER BY instant, file, "offset")),
+steps AS (
+  SELECT CASE WHEN instant < before + INTERVAL 30 MINUTE THEN p END AS from_path, path AS to_path FROM views
+  UNION ALL
+  SELECT path, NULL FROM views WHERE after IS NULL OR after >= instant + INTERVAL 30 MINUTE)
+SELECT from_path, to_path, CAST(count(*) AS BIGINT) AS steps FROM steps GROUP BY from_path, to_path
+"""
+
 # Exact distinct clients per day; the Spark job's estimate must lie within 2%.
 EXACT_DISTINCT_CLIENTS_PER_DAY_SQL = ACCESS_TOKENS_SQL + """
 SELECT CAST(instant AS DATE) AS day, CAST(count(DISTINCT t[1]) AS DOUBLE) AS clients
@@ -141,6 +153,18 @@ APP_LOG_LEVEL_COUNTS_SQL = APP_ENTRIES_SQL + """
 SELECT level, logger, CAST(count(*) AS BIGINT) AS count FROM e WHERE is_entry GROUP BY level, logger
 """
 
+APP_LOG_MESSAGE_SHAPES_SQL = APP_ENTRIES_SQL + """,
+shaped AS (
+  SELECT level, logger, value[1:23] AS time,
+         array_to_string(list_transform(
+           string_split(regexp_replace(value, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3} [^ ]+ \\[[^\\]]*\\] - ', ''), ' '),
+           lambda w: CASE WHEN contains(w, '=') THEN w[1:strpos(w, '=')] || '*'
+                          WHEN regexp_matches(w, '[0-9'']') THEN '*' ELSE w END), ' ') AS shape
+  FROM e WHERE is_msg)
+SELECT level, logger, shape, CAST(count(*) AS BIGINT) AS entries, min(time) AS first_seen, max(time) AS last_seen
+FROM shaped GROUP BY level, logger, shape
+"""
+
 APP_LOG_ERROR_RATE_HOURLY_SQL = APP_ENTRIES_SQL + """,
 h AS (
   SELECT level, logger,
@@ -273,6 +297,11 @@ def access_log_sessions(spark: SparkSession, root: str) -> DataFrame:
     return L.sessions(_access(spark, root), 30)
 
 
+def access_log_page_flow(spark: SparkSession, root: str) -> DataFrame:
+    """How often each path follows another within a visit, with entry and exit paths."""
+    return L.page_flow(_access(spark, root), 30)
+
+
 def approx_distinct_clients_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct client addresses per UTC day."""
     return L.distinct_clients_per_day(_access(spark, root))
@@ -304,6 +333,11 @@ def app_log_error_rate_hourly(spark: SparkSession, root: str) -> DataFrame:
     return L.error_rate_hourly(_app(spark, root))
 
 
+def app_log_message_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """Entries per message shape, to show which problems recur and since when."""
+    return L.message_shapes(_app(spark, root))
+
+
 def app_log_error_traces(spark: SparkSession, root: str) -> DataFrame:
     """Each ERROR entry with the stack-trace lines that follow it."""
     return L.error_traces(_app(spark, root))

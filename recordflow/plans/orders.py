@@ -63,6 +63,18 @@ FROM order_lines o LEFT JOIN cur c ON o.product_id = c.product_id
 """
 
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM order_lines),
+per AS (SELECT product_id, count(*) AS n FROM held GROUP BY product_id),
+pairs AS (
+  SELECT x.product_id AS a, y.product_id AS b, count(*) AS orders
+  FROM held x JOIN held y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY ALL)
+SELECT a, b, orders, pa.n AS orders_a, pb.n AS orders_b,
+       orders * (SELECT count(DISTINCT order_id) FROM held)::DOUBLE / (pa.n::DOUBLE * pb.n) AS lift
+FROM pairs JOIN per pa ON pa.product_id = a JOIN per pb ON pb.product_id = b
+"""
+
+
 def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "order_lines"), read_table(spark, root, "products")
 
@@ -87,6 +99,11 @@ def orders_missing_products(spark: SparkSession, root: str) -> DataFrame:
     return O.missing_products(*_tables(spark, root))
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products bought in the same order, and how much more often than chance."""
+    return O.bought_together(read_table(spark, root, "order_lines"))
+
+
 def top_price_per_order(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Highest price per order in three outputs ``bucket=0..2``, each ordered by order id."""
     base = out or work_path(spark, "top_price_per_order", dataset_key(root))

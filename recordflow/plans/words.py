@@ -8,6 +8,8 @@ DataFrame, read back from the written output when there is one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from recordflow.sinks.text import pack_files, write_delimited
 from recordflow.sources.files import read_lines, read_packed, small_file_packing
 from recordflow.sources.tables import read_table
 
+# Searches that ``document_search`` answers unless told otherwise.
+SEARCHES = ("data", "DATA Data", "straße 数据 файл", "Über end.")
+
 
 def _counted(counts: DataFrame, out: str, **text_options) -> DataFrame:
     """Store ``counts`` exactly beside ``out``, write them to ``out`` as text, and return the stored rows.
@@ -173,3 +178,8 @@ def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
     """The hundred most frequent non-empty words with their counts."""
     words = _all_words(spark, root).where(F.col("word") != "")
     return W.top_words(words, 100)
+
+
+def document_search(spark: SparkSession, root: str, searches: Sequence[str] = SEARCHES) -> DataFrame:
+    """The ten most relevant text files for each search."""
+    return W.search(read_table(spark, root, "text_files"), searches, 10)

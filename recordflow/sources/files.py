@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordflow.functions.text import split_keep_inner
+from recordflow.functions.text import evaluated_once, split_keep_inner
+
+_LINE = re.compile(rb"[^\r\n]*+(?:\r\n?|\n)|[^\r\n]++")
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+LINES_TOGETHER = 20_000
 
 WHOLE_FILE_SCHEMA = T.StructType(
     [
@@ -86,28 +92,67 @@ class small_file_packing:
         return False
 
 
-def read_delimited(
-    spark: SparkSession,
-    path: str,
-    fields: Sequence[tuple[str, int, str]],
-    sep: str = "\t",
-) -> DataFrame:
-    """Headerless delimited records with a schema fixed in code.
+def _lines_of(path: str, content: bytes) -> Iterator[tuple[str, int, str]]:
+    """(path, offset, value) of every line of one file."""
+    if content == _BYTE_ORDER_MARK:
+        return
+    for m in _LINE.finditer(content):
+        line = m[0] if m.start() else m[0].removeprefix(_BYTE_ORDER_MARK)
+        yield path, m.start(), line.rstrip(b"\r\n").decode("utf-8", "replace")
+
+
+def file_lines_at(files: DataFrame) -> DataFrame:
+    """(file, offset, value): the lines of (path, content) rows with the place of their first byte.
+
+    Offsets count every stored byte, line ends and a byte-order mark included.
+    Lines end at LF, CR LF or CR and a final line end adds no line. A leading
+    mark is dropped from the value, invalid bytes become U+FFFD. Spark has no
+    function for places in bytes, so files are cut in Python, each where it
+    was read and a bounded number of lines at a time.
+    """
+
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frame = lambda rows: pd.DataFrame(rows, columns=["file", "offset", "value"])
+        rows: list[tuple[str, int, str]] = []
+        for f in frames:
+            for path, content in zip(f["path"], f["content"]):
+                for row in _lines_of(path, bytes(content)):
+                    rows.append(row)
+                    if len(rows) == LINES_TOGETHER:
+                        yield frame(rows)
+                        rows = []
+        if rows:
+            yield frame(rows)
+
+    return files.select("path", "content").mapInPandas(cut, "file string, offset long, value string")
+
+
+def read_lines_at(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_lines_at`` over all files under ``folder``, subfolders included; files must be under 2 GiB each."""
+    return file_lines_at(read_whole_files(spark, folder, include_empty=False))
+
+
+def delimited(lines: DataFrame, fields: Sequence[tuple[str, int, str]], sep: str = "\t") -> DataFrame:
+    """``lines`` plus named fields of their ``value``, which has no header.
 
     ``fields`` lists (name, index, type); a negative index counts from the end
     of the row (-1 is the last field). Rows split with trailing empty fields
-    dropped. Values that do not convert are null; keep ``value`` to
-    quarantine them. Columns: ``file``, ``value`` and the named fields.
+    dropped. Fields that are missing or do not convert are null; ``value``
+    stays for a quarantine.
     """
-    lines = read_lines(spark, path)
-    parts = split_keep_inner(F.col("value"), sep)
+    parts = lines.select(*lines.columns, evaluated_once(split_keep_inner(F.col("value"), sep)).alias("_parts"))
     cols = []
     for name, index, dtype in fields:
-        piece = F.try_element_at(parts, F.lit(index + 1 if index >= 0 else index))
+        piece = F.try_element_at("_parts", F.lit(index + 1 if index >= 0 else index))
         if dtype != "string":
             piece = F.trim(piece).try_cast(dtype)
         cols.append(piece.alias(name))
-    return lines.select("file", "value", *cols)
+    return parts.select(*lines.columns, *cols)
+
+
+def read_delimited(spark: SparkSession, path: str, fields: Sequence[tuple[str, int, str]], sep: str = "\t") -> DataFrame:
+    """Headerless delimited files under ``path`` with a schema fixed in code: file, offset, value and ``fields``."""
+    return delimited(read_lines_at(spark, path), fields, sep)
 
 
 def read_whole_files(spark: SparkSession, path: str, include_empty: bool = True) -> DataFrame:

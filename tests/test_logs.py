@@ -7,6 +7,8 @@ from recordflow.operators import logs as L
 from recordflow.plans import logs as P
 
 ORACLE_CASES = [
+    (P.access_log_page_flow, P.ACCESS_LOG_PAGE_FLOW_SQL),
+    (P.app_log_message_shapes, P.APP_LOG_MESSAGE_SHAPES_SQL),
     (P.access_log_field_filter, P.ACCESS_LOG_FIELD_FILTER_SQL),
     (P.access_log_clean, P.ACCESS_LOG_CLEAN_SQL),
     (P.access_log_quality_counts, P.ACCESS_LOG_QUALITY_COUNTS_SQL),

@@ -14,6 +14,7 @@ ORACLE_CASES = [
     (P.orders_missing_products, P.ORDERS_MISSING_PRODUCTS_SQL),
     (P.top_price_per_order, P.TOP_PRICE_PER_ORDER_SQL),
     (P.write_joined_orders_text, P.WRITE_JOINED_ORDERS_TEXT_SQL),
+    (P.products_bought_together, P.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (P.products_dimension_upsert, P.PRODUCTS_DIMENSION_UPSERT_SQL),
 ]
 
@@ -62,7 +63,9 @@ def test_top_price_bucket_matches_string_hash(spark):
 def test_broadcast_join_does_not_shuffle_order_lines(spark):
     df = P.order_product_broadcast_join(spark, data_dir())
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+    join, catalog = plan.index("BroadcastHashJoin"), plan.index("BroadcastExchange")
+    # The order lines are the join's first input; only the catalog, after it, may be exchanged.
+    assert "order_lines" not in plan[catalog:] and "Exchange" not in plan[join:catalog]
 
 
 def test_upsert_rerun_changes_nothing(spark, scratch):

@@ -1,3 +1,6 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,7 +70,17 @@ def test_quantiles_within_rank_tolerance(spark):
 
 def test_top_per_bucket_uses_group_limit_before_shuffle(spark):
     plan = P.traffic_top_phones_per_bucket(spark, data_dir())._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan or "Window" in plan
+    ranked, limited = plan.index("Window ["), plan.index("WindowGroupLimit")
+    # Plans list the last step first: each task keeps its ten heaviest before rows move.
+    assert ranked < limited and "Partial" in plan[limited:]
+
+
+def test_sorted_files_hold_rows_in_order(spark, scratch):
+    P.traffic_global_sort(spark, data_dir(), scratch + "/sorted")
+    seen = []
+    for file in sorted(Path(scratch, "sorted").glob("part-*.parquet")):
+        seen += pq.read_table(file)["position"].to_pylist()
+    assert seen == list(range(1, len(seen) + 1)) and len(seen) > 100
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
