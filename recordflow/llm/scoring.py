@@ -3,9 +3,9 @@
 Word counts come from all training documents. The most frequent words have
 their own place in the model; every other word belongs to a class given by its
 ending, inside which it is as likely as its count says. The output softmax is
-factored: first the class, then the word in it. Training goes through windows
-of a few words with truncated back-propagation; scoring carries the state from
-window to window, so each text is scored as a whole.
+factored: first the class, then the word in it. Training and scoring go through
+every window of a text and carry the state from one to the next; only the
+back-propagation ends at a window's start.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,7 @@ LISTED = 100_000  # at most so many words' counts travel to every task
 SMOOTHING = 0.1
 END = b""  # no word is empty
 
-BATCH, WINDOW, WINDOWS = 64, 16, 3
+BATCH, WINDOW = 64, 16
 ROUNDS = 2
 RATE = 0.05
 SCORED_TOGETHER = 1024
@@ -88,24 +88,28 @@ class Model:
             grads[3] += h.T @ e
             grads[4] += e.sum(0)
             dh = e @ self.classes.T
+        # Head words in the order of their class, so that each class is one slice.
         order = np.argsort(cls, kind="stable")
         cuts = np.searchsorted(cls[order], np.arange(heads + 1))
-        for c in range(heads):
-            own = order[cuts[c] : cuts[c + 1]]
-            if not len(own):
-                continue
-            block = slice(c * GROUP, (c + 1) * GROUP)
-            logits = np.minimum(h[own] @ self.words[block].T + self.word_bias[block], HIGHEST)
-            e = np.exp(logits)
-            total = e @ np.ones(GROUP, e.dtype)
-            mine = (np.arange(len(own)), ids[own] - c * GROUP)
-            out[own] += logits[mine] - np.log(total)
-            if grads is not None:
-                e /= total[:, None]
-                e[mine] -= 1
-                grads[5][block] += e.T @ h[own]
-                grads[6][block] += e.sum(0)
-                dh[own] += e @ self.words[block]
+        order = order[: cuts[-1]]
+        own, inside = h[order], np.empty((len(order), GROUP), h.dtype)
+        slices = [(slice(i, j), slice(c * GROUP, (c + 1) * GROUP)) for c, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
+        for rows, block in slices:
+            np.matmul(own[rows], self.words[block].T, out=inside[rows])
+        logits = np.minimum(inside + self.word_bias.reshape(-1, GROUP)[cls[order]], HIGHEST)
+        e = np.exp(logits)
+        total = e @ np.ones(GROUP, e.dtype)
+        mine = (np.arange(len(order)), ids[order] % GROUP)
+        out[order] += logits[mine] - np.log(total)
+        if grads is not None:
+            e /= total[:, None]
+            e[mine] -= 1
+            back = np.empty_like(own)
+            for rows, block in slices:
+                grads[5][block] += e[rows].T @ own[rows]
+                grads[6][block] += e[rows].sum(0)
+                np.matmul(e[rows], self.words[block], out=back[rows])
+            dh[order] += back
         return out if grads is None else dh
 
 
@@ -125,38 +129,42 @@ def new_model(head_counts: np.ndarray, ending_counts: np.ndarray) -> Model:
 
 def learn_window(model: Model, ids: np.ndarray, want: np.ndarray, h: np.ndarray, speeds: list[np.ndarray]) -> np.ndarray:
     """One step on a window (time by text; ``want`` is -1 past an end); returns the state to go on from."""
-    steps, u = [], UNITS
-    for row in ids:
-        x, g = model.inputs[row] + model.gates, h @ model.recurrent
-        z, r = _sigmoid(x[:, :u] + g[:, :u]), _sigmoid(x[:, u : 2 * u] + g[:, u : 2 * u])
-        n = np.tanh(x[:, 2 * u :] + r * g[:, 2 * u :])
-        steps.append((h, z, r, n, g[:, 2 * u :]))
-        h = n + z * (h - n)
-    states = np.stack([s[0] for s in steps[1:]] + [h])
+    u, x = UNITS, model.inputs[ids] + model.gates
+    states = np.empty((len(ids) + 1, *h.shape), h.dtype)
+    zr, n, g = np.empty_like(x[..., : 2 * u]), np.empty_like(states[1:]), np.empty_like(states[1:])
+    states[0] = h
+    for t in range(len(ids)):
+        through = states[t] @ model.recurrent
+        zr[t], g[t] = _sigmoid(x[t, :, : 2 * u] + through[:, : 2 * u]), through[:, 2 * u :]
+        n[t] = np.tanh(x[t, :, 2 * u :] + zr[t, :, u:] * g[t])
+        states[t + 1] = n[t] + zr[t, :, :u] * (states[t] - n[t])
+    z, r = zr[..., :u], zr[..., u:]
     grads = [np.zeros_like(a) for a in model.arrays()]
     real = want >= 0
-    d_states = np.zeros_like(states)
-    d_states[real] = model.log_probs(states[real], want[real], grads)
-    d, pushed = np.zeros_like(h), np.empty((*ids.shape, 3 * u), h.dtype)
+    d_states = np.zeros_like(n)
+    d_states[real] = model.log_probs(states[1:][real], want[real], grads)
+    # What a change of the state does to each gate, for all times at once.
+    to_n = (1 - z) * (1 - n * n)
+    factors = np.concatenate([(states[:-1] - n) * z * (1 - z), to_n * g * r * (1 - r), to_n * r], 2).reshape(*ids.shape, 3, u)
+    d, back = np.zeros_like(h), np.empty_like(x)
     for t in range(len(ids) - 1, -1, -1):
-        before, z, r, n, g = steps[t]
-        d = d + d_states[t]
-        dn = d * (1 - z) * (1 - n * n)
-        dz, dr = d * (before - n) * z * (1 - z), dn * g * r * (1 - r)
-        pushed[t, :, :u], pushed[t, :, u : 2 * u], pushed[t, :, 2 * u :] = dz, dr, dn
-        back = np.concatenate([dz, dr, dn * r], 1)
-        grads[1] += before.T @ back
-        d = d * z + back @ model.recurrent.T
-    grads[2] += pushed.sum((0, 1))
+        d_states[t] += d
+        back[t] = (factors[t] * d_states[t][:, None]).reshape(-1, 3 * u)
+        d = d_states[t] * z[t] + back[t] @ model.recurrent.T
+    grads[1] += states[:-1].reshape(-1, u).T @ back.reshape(-1, 3 * u)
+    back[..., 2 * u :] = d_states * to_n
+    pushed = back.reshape(-1, 3 * u)
+    grads[2] += pushed.sum(0)
     order = np.argsort(ids, axis=None, kind="stable")
     used, first = np.unique(ids.ravel()[order], return_index=True)
-    grads[0][used] = np.add.reduceat(pushed.reshape(-1, 3 * u)[order], first)
+    grads[0] = np.add.reduceat(pushed[order], first)
     scale = 1 / np.sqrt(max(1, real.sum()))
-    for a, g, speed in zip(model.arrays(), grads, speeds):
+    for k, (a, g, speed) in enumerate(zip(model.arrays(), grads, speeds)):
+        at = used if k == 0 else slice(None)  # only the inputs that were read have a gradient
         g *= scale
-        speed += g * g
-        a -= RATE * g / np.sqrt(speed)
-    return h
+        speed[at] += g * g
+        a[at] -= RATE * g / np.sqrt(speed[at])
+    return states[-1]
 
 
 @dataclass(frozen=True)
@@ -181,35 +189,38 @@ def _words(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def _spans(f: pd.DataFrame, vocabulary: Vocabulary, turn: int) -> Iterator[np.ndarray]:
-    """One stretch of each text, elsewhere in every round, with the token before it."""
-    length = WINDOW * WINDOWS
-    for key, text in zip(f["key"], f["text"]):
-        words = _words(text)
-        start = (key + turn * 7919) % max(1, len(words) - length + 1)
-        ids, _ = vocabulary.ids(words[max(0, start - 1) : start + length])
-        yield ids if start else np.concatenate([[vocabulary.head + ENDINGS], ids])
+def _texts(frames: Iterator[pd.DataFrame], vocabulary: Vocabulary) -> Iterator[np.ndarray]:
+    """The start and all tokens of each text."""
+    for f in frames:
+        for text in f["text"]:
+            ids, _ = vocabulary.ids(_words(text))
+            yield np.concatenate([[vocabulary.head + ENDINGS], ids]).astype(np.int32)
 
 
-def train_replica(model: Model, frames: Iterator[pd.DataFrame], vocabulary: Vocabulary, turn: int) -> tuple[Model, int]:
-    """``model`` after one pass over the texts of a task, and how many there were."""
+def train_replica(model: Model, frames: Iterator[pd.DataFrame], vocabulary: Vocabulary) -> tuple[Model, int]:
+    """``model`` after one pass over every token of a task's texts, and how many there were.
+
+    Up to ``BATCH`` texts are read side by side, each with its own state. The
+    next text takes the place of one that has ended, so long texts hold up none.
+    """
     model = Model(*[a.copy() for a in model.arrays()])
     speeds = [np.full_like(a, 1e-2) for a in model.arrays()]
-    seen = 0
-    for f in frames:
-        spans = list(_spans(f, vocabulary, turn))
-        seen += len(spans)
-        for s in range(0, len(spans), BATCH):
-            batch = spans[s : s + BATCH]
-            ids = np.full((WINDOW * WINDOWS + 1, len(batch)), -1)
-            for i, span in enumerate(batch):
-                ids[: len(span), i] = span
-            h = np.zeros((len(batch), UNITS), np.float32)
-            for w in range(0, WINDOW * WINDOWS, WINDOW):
-                want = ids[w + 1 : w + 1 + WINDOW]
-                if (want >= 0).any():
-                    h = learn_window(model, np.maximum(ids[w : w + WINDOW], 0), want, h, speeds)
-    return model, seen
+    coming, seen = _texts(frames, vocabulary), 0
+    texts, h = [], np.zeros((0, UNITS), np.float32)
+    while True:
+        fresh = list(islice(coming, BATCH - len(texts)))
+        texts += fresh
+        if not texts:
+            return model, seen
+        h = np.concatenate([h, np.zeros((len(fresh), UNITS), np.float32)])
+        ids = np.full((WINDOW + 1, len(texts)), -1)
+        for i, text in enumerate(texts):
+            part = text[: WINDOW + 1]
+            ids[: len(part), i] = part
+        seen += int((ids[1:] >= 0).sum())
+        h = learn_window(model, np.maximum(ids[:-1], 0), ids[1:], h, speeds)
+        unread = [i for i, text in enumerate(texts) if len(text) > WINDOW + 1]
+        texts, h = [texts[i][WINDOW:] for i in unread], h[unread]
 
 
 def _average(rows: pd.DataFrame) -> pd.DataFrame:
@@ -219,16 +230,16 @@ def _average(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def fit(texts: DataFrame, model: Model, vocabulary: Vocabulary) -> Model:
-    """Each round every task trains a copy on its texts (key, text); the copies' mean starts the next."""
+    """Each round every task trains a copy on its whole texts; the copies' mean starts the next."""
     context = texts.sparkSession.sparkContext
     shapes = [a.shape for a in model.arrays()]
     schema = "team int, seen long, weights binary"
     words = context.broadcast(vocabulary)
-    for turn in range(ROUNDS):
+    for _ in range(ROUNDS):
         start = context.broadcast(model)
 
-        def replica(frames: Iterator[pd.DataFrame], turn: int = turn, start=start) -> Iterator[pd.DataFrame]:
-            trained, seen = train_replica(start.value, frames, words.value, turn)
+        def replica(frames: Iterator[pd.DataFrame], start=start) -> Iterator[pd.DataFrame]:
+            trained, seen = train_replica(start.value, frames, words.value)
             if seen:
                 blob = np.concatenate([a.ravel() for a in trained.arrays()]).astype(np.float32).tobytes()
                 yield pd.DataFrame({"team": [zlib.crc32(blob) % 16], "seen": [seen], "weights": [blob]})
@@ -274,13 +285,12 @@ def score_documents(docs: DataFrame, training: Column, doc_id: str = "doc_id", t
 
     Tokens are the lower-cased (A-Z) words and one end of text; null text is
     empty. ``base_score`` is the text's log10 probability by smoothed word
-    counts alone, ``score`` that by the model. Counts cover all rows for which
-    ``training`` holds, and each of these gives the model a stretch of words
-    per round. Only ``LISTED`` words travel to the tasks; counts of all others
+    counts alone, ``score`` that by the model. Both learn from the whole texts of
+    all rows for which ``training`` holds. Only ``LISTED`` words travel to the tasks; counts of all others
     are joined by a shuffle.
     """
     spark = docs.sparkSession
-    learn = docs.where(training).select(F.xxhash64(F.col(doc_id)).bitwiseAND(F.lit((1 << 40) - 1)).alias("key"), F.col(text).alias("text"))
+    learn = docs.where(training).select(F.col(text).alias("text"))
     words = learn.select(F.explode(blank_words(ascii_lower(F.col("text")))).alias("word"))
     counts = stored(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "lm_counts")
     n_docs = learn.count()

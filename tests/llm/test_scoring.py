@@ -3,6 +3,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,34 @@ def test_probabilities_sum_to_one_and_texts_are_scored_as_a_whole():
         assert got == pytest.approx(want, rel=1e-5)
 
 
+def test_training_reads_every_token_and_carries_the_state(monkeypatch):
+    rng = np.random.default_rng(3)
+    words = [b"w%d" % i for i in range(64)]
+    vocabulary = scoring.Vocabulary({w: i for i, w in enumerate([*words[:63], scoring.END])}, np.arange(64), np.zeros(64), 64)
+    sizes = [0, 1, 15, 16, 17, 900, *rng.integers(0, 60, 150)]
+    texts = [" ".join(f"w{i}" for i in rng.integers(0, 63, n)) for n in sizes]
+    learned, open_texts = [], {}
+
+    def learn(model, ids, want, h, speeds):
+        after = np.zeros_like(h)
+        for i, state in enumerate(h[:, 0]):
+            own = open_texts.pop(state) if state else []
+            assert ids[0, i] == (own[-1] if own else 64 + scoring.ENDINGS)
+            own = own + want[want[:, i] >= 0, i].tolist()
+            if own[-1] == 63:
+                learned.append(own)
+            after[i] = learn.last = learn.last + 1
+            open_texts[learn.last] = own
+        return after
+
+    learn.last = 0
+    monkeypatch.setattr(scoring, "learn_window", learn)
+    frames = [pd.DataFrame({"key": range(len(t)), "text": t}) for t in (texts[:50], texts[50:])]
+    _, seen = scoring.train_replica(small_model(rng), iter(frames), vocabulary)
+    assert sorted(learned) == sorted(vocabulary.ids(scoring._words(t))[0].tolist() for t in texts)
+    assert seen == sum(sizes) + len(sizes)
+
+
 def check_base(docs, rows, training):
     words = {i: [w.decode() for w in (t or "").encode().lower().split()] + [""] for i, t in docs.items()}
     counts = Counter(w for i, ws in words.items() if training(i) for w in ws)
