@@ -45,8 +45,8 @@ def test_shapes_equal_the_plain_patterns_on_random_text():
 
 
 def test_long_runs_are_read_in_linear_time():
-    for text in ("a" * 300_000 + "@", "1" * 300_000, "@" * 300_000, "1." * 150_000, "+1" + "(" * 300_000):
-        personal.spans_and_numbers(text)
+    for text in ("1 " * 150_000, "a'" * 150_000, "a:" * 150_000, "a" * 300_000 + "@", "1" * 300_000, "@" * 300_000, "1." * 150_000, "+1" + "(" * 300_000):
+        personal.spans_and_candidates(text)
 
 
 def test_patterns_around_known_numbers_find_unshaped_ones(spark):
@@ -60,6 +60,29 @@ def test_patterns_around_known_numbers_find_unshaped_ones(spark):
     assert all(got[i] == [(s, k, e, True) for s, k, e in slow_spans(t)] for i, t, *_ in rows if i not in (100, 101))
 
 
+def found(spark, texts):
+    rows = [(i, t, "en", "s", 1) for i, t in enumerate(texts)]
+    got = {r["id"]: r["spans"] for r in personal.personal_data(table(spark, rows)).collect()}
+    return [[t[s["start"] : s["end"]] for s in got[i] if not s["shaped"]] for i, t in enumerate(texts)]
+
+
+def test_found_values_lead_to_further_patterns(spark):
+    texts = [f"please call me: +1555{2000000 + i} today" for i in range(40)]
+    texts += [f"please call me: 5557{i:03} today" for i in range(8)] + [f"his desk line 5557{i:03} rings" for i in range(8)]
+    assert found(spark, [*texts, "his desk line 5558123 rings"])[-1] == ["5558123"]
+
+
+def test_values_of_any_form_after_punctuation(spark):
+    texts = [f"please call me: +1555{2000000 + i} today" for i in range(40)] + [f"you can mail: ann{i}@example.org today" for i in range(40)]
+    more = ["so call me: (555) 010-0123 now", "so call me:5550100124.", "or can mail bob[at]example[dot]org, please", "so call me <QX-77a>"]
+    assert found(spark, texts + more)[-4:] == [["555) 010-0123"], ["5550100124"], ["bob[at]example[dot]org"], ["QX-77a"]]
+
+
+def test_scores_pass_until_they_settle(spark):
+    texts = [f"please call me: +1555{2000000 + i} today" for i in range(40)] + [f"please call me: {7000000 + i} today" for i in range(60)]
+    assert all(found(spark, texts)[40:])
+
+
 def test_odd_rows_and_empty_table(spark):
     assert personal.personal_data(table(spark, odd_rows())).count() == len(odd_rows())
     assert personal.personal_data(table(spark, [])).count() == 0
