@@ -142,35 +142,39 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """(id, fingerprint, component): the near-duplicate group of every row of ``docs``.
+    """(id, fingerprint, component, text_key, first): the near-duplicate group of every row of ``docs``.
 
     Two rows are linked if their fingerprints differ in at most ``max_bits``
     bits, and ``component`` is the smallest id reachable over links, the
     row's own included. Texts without words (null, empty, blank) have
     fingerprint 0 and are linked like any other. A group in which every id is
     null has a null component. ``fingerprint`` is 16 lower-case hex digits.
+    ``text_key`` tells texts under one id apart, and ``first`` marks the one
+    text of each group that stays if the others go.
     """
-    marked = stored(docs.select(F.col(doc_id).alias("id"), _fingerprint_column(shingle)(F.col(text)).alias("fp")), "fingerprints")
+    marked = stored(docs.select(F.col(doc_id).alias("id"), _fingerprint_column(shingle)(F.col(text)).alias("fp"), F.xxhash64(F.col(text)).alias("text_key")), "fingerprints")
     # Copies share a fingerprint, so everything from here on sees each text once.
-    prints = stored(marked.groupBy("fp").agg(F.min("id").alias("id")), "distinct_fingerprints")
+    least = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")).alias("least")
+    prints = stored(marked.groupBy("fp").agg(least), "distinct_fingerprints")
     links = stored(fingerprint_links(prints.select("fp"), max_bits), "fingerprint_links").distinct()
     roots = connected_components(links).select(F.col("id").alias("r_fp"), F.col("component").alias("r_root"))
     rooted = stored(
-        prints.join(roots, prints["fp"] == roots["r_fp"], "left").select("fp", "id", F.coalesce("r_root", "fp").alias("root")), "rooted"
+        prints.join(roots, prints["fp"] == roots["r_fp"], "left").select("fp", "least", F.coalesce("r_root", "fp").alias("root")), "rooted"
     )
-    smallest = rooted.groupBy("root").agg(F.min("id").alias("component"))
-    named = stored(rooted.join(smallest, "root").select(F.col("fp").alias("n_fp"), "component"), "named_fingerprints")
+    smallest = rooted.groupBy("root").agg(F.min("least").alias("first"))
+    named = stored(rooted.join(smallest, "root").select(F.col("fp").alias("n_fp"), F.col("first.id").alias("component"), F.col("first.text_key").alias("first_key")), "named_fingerprints")
     return marked.join(named, marked["fp"] == named["n_fp"]).select(
-        "id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component"
+        "id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component", "text_key",
+        (F.col("id").eqNullSafe(F.col("component")) & (F.col("text_key") == F.col("first_key"))).alias("first"),
     )
 
 
-def keep_one_per_group(docs: DataFrame, groups: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id names their group in ``groups``; of repeated ids one row."""
-    others = groups.where(~F.col("id").eqNullSafe(F.col("component"))).select(F.col("id").alias("k_id"))
+def keep_one_per_group(docs: DataFrame, groups: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of ``docs`` for each group in ``groups``, told apart by id and text, as ids can be null or repeated."""
+    others = groups.where(~F.col("first")).select(F.col("id").alias("k_id"), F.col("text_key").alias("k_text"))
     others = stored(others, "group_members")
     # Most documents stay, so the ids that go are the smaller table.
-    gone = F.broadcast(others) if others.count() * 32 <= 64 << 20 else others
-    kept = docs.join(gone, docs[doc_id].eqNullSafe(gone["k_id"]), "left_anti")
-    repeated = groups.where(F.col("id").eqNullSafe(F.col("component"))).groupBy("id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates([doc_id])
+    gone = F.broadcast(others) if others.count() * 40 <= 64 << 20 else others
+    kept = docs.join(gone, docs[doc_id].eqNullSafe(gone["k_id"]) & (F.xxhash64(docs[text]) == gone["k_text"]), "left_anti")
+    repeated = groups.where("first").groupBy("id", "text_key").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates([doc_id, text])

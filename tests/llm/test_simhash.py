@@ -69,3 +69,11 @@ def test_odd_rows_and_one_row_of_each_group(spark):
     kept = simhash.keep_one_per_group(docs, groups).collect()
     assert sorted(r["doc_id"] for r in kept if r["doc_id"] is not None) == sorted({r["component"] for r in rows if r["component"] is not None})
     assert simhash.near_copies(table(spark, [])).count() == 0
+
+
+def test_different_texts_without_an_id_or_under_one_id_stay(spark):
+    texts = [" ".join(f"{w}{i}" for i in range(60)) for w in ("oak", "elm", "ash", "fir", "yew")]
+    rows = [(None, texts[0]), (None, texts[1]), (1, texts[1]), (2, texts[2]), (2, texts[3]), (3, texts[3]), (None, texts[4]), (None, texts[4])]
+    docs = table(spark, [(i, t, "en", "s", 1) for i, t in rows])
+    kept = simhash.keep_one_per_group(docs, simhash.near_copies(docs)).collect()
+    assert sorted(r["text"] for r in kept) == sorted(texts)
