@@ -8,17 +8,18 @@ then calibrated with one temperature on rows kept out of the learning.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BITS = 15
-# Labelled rows the classifier is fitted on, chosen by a hash of their id.
+# Labelled rows the classifier is fitted on, shared among the languages and chosen by a hash of their id.
 TRAINING_ROWS = 6000
 PASSES = 3
 UNKNOWN = "und"
@@ -113,9 +114,19 @@ def fit(examples: list[tuple[np.ndarray, np.ndarray, str]], alpha=0.5, beta=1.0,
     return LanguageModel(languages, idf, model.weights, model.bias, temperature)
 
 
+def rows_each(sizes: list[int], rows: int) -> int:
+    """The most rows that each language can give for ``rows`` in all; what small languages leave goes to the others."""
+    share, left = 0, rows
+    for i, n in enumerate(sorted(sizes)):
+        share = max(1, left // (len(sizes) - i))
+        left -= min(n, share)
+    return share
+
+
 def train(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit a model on at most ``rows`` labelled rows, chosen by a hash of their id.
+    """Fit a model on at most ``rows`` labelled rows (but one of each language), chosen by a hash of their id.
 
+    Each language gives up to an equal share, so that rare ones are learned too.
     Rows with a null language or text are passed over. Tasks turn whole texts
     into counts; the driver receives at most ``rows`` times 2**15 of these.
     Without any labelled row the model knows no language and every
@@ -124,10 +135,13 @@ def train(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang:
     able = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     order = F.xxhash64(F.col(doc_id), F.lit("language"))
     # Choose ids first, so that sorting moves no text.
-    bound = able.select(order.alias("o")).orderBy("o").limit(rows).agg(F.max("o")).first()[0]
-    if bound is None:
+    each = rows_each([r["count"] for r in able.groupBy(lang).count().collect()], rows)
+    place = F.row_number().over(Window.partitionBy("l").orderBy("o"))
+    lowest = able.select(F.col(lang).alias("l"), order.alias("o")).withColumn("place", place).where(F.col("place") <= each)
+    bounds = lowest.groupBy("l").agg(F.max("o").alias("bound"))
+    if not each:
         return fit([])
-    chosen = able.where(order <= bound).select(F.col(text).alias("text"), F.col(lang).alias("lang"), order.alias("o"))
+    chosen = able.join(F.broadcast(bounds), (able[lang] == bounds["l"]) & (order <= bounds["bound"])).select(F.col(text).alias("text"), F.col(lang).alias("lang"), order.alias("o"))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
@@ -136,7 +150,12 @@ def train(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang:
 
     found = chosen.mapInPandas(count, "o long, at binary, n binary, lang string").collect()
     found.sort(key=lambda r: (r["o"], r["lang"], r["at"]))
-    return fit([(np.frombuffer(r["at"], np.int32), np.frombuffer(r["n"], np.float32), r["lang"]) for r in found[:rows]])
+    taken, examples = Counter(), []
+    for r in found:
+        taken[r["lang"]] += 1
+        if taken[r["lang"]] <= each:  # repeated ids share a hash
+            examples.append((np.frombuffer(r["at"], np.int32), np.frombuffer(r["n"], np.float32), r["lang"]))
+    return fit(examples)
 
 
 def predict(model: LanguageModel, text: Column) -> Column:

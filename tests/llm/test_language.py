@@ -39,3 +39,9 @@ def test_held_out_documents_are_recognised(spark):
     known = got[got.held_out & got.lang.notna() & (got.lang_pred != "und")]
     assert len(got) == 1000 and (known.lang == known.lang_pred).mean() > 0.95
     assert abs(known.score.mean() - (known.lang == known.lang_pred).mean()) < 0.06
+
+
+def test_rare_languages_are_learned(spark):
+    assert [language.rows_each(s, 10) for s in ([], [3], [100, 2], [100, 100, 1])] == [0, 10, 8, 5]
+    rows = [(i, f"the stone by the river {i}", "en", "s", 1) for i in range(3000)] + [(5000 + i, "el río junto a la piedra", "es", "s", 1) for i in range(5)]
+    assert language.train(table(spark, rows), rows=40).languages == ["en", "es"]
