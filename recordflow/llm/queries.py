@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm import decontamination, language, lines, mixing, personal, quality, scoring, sharding, simhash, warc
+from recordflow.llm import alignment, decontamination, factors, language, lines, mixing, personal, quality, scoring, sharding, simhash, treap, warc
 from recordflow.llm.common import NOT_BLANK
 from recordflow.sources.tables import read_table
 
 SHARDS = 24
 MIX_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
+PASSING_SCORE = 0.3
 # The pages table has no capture times, so all its records carry this one.
 CAPTURED = "2026-03-01T00:00:00Z"
 
@@ -104,3 +105,25 @@ def page_captures(spark: SparkSession, root: str) -> DataFrame:
     """Write every page to web archives and list the records found there."""
     captures = warc.archive_pages(read_table(spark, root, "pages"), F.lit(CAPTURED))
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Token groups and links between two tokenizers in every document; ``tokenizers`` is the folder of their files."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = alignment.align_tokens(docs, alignment.Vocabularies.read(tokenizers), hashed=True)
+    return found.withColumnsRenamed({"id": "doc_id", "groups": "groups_sha256"})
+
+
+def document_worth(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document; a fifth of the documents is held out of training."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "n_chars")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    machine = factors.train(docs.where(~held_out), read_table(spark, root, "labels"), metadata=["n_chars"])
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), factors.score(machine, F.col("text"), [F.col("n_chars")]).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= PASSING_SCORE).cast("int"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return treap.search(docs, read_table(spark, root, "benchmark"))
