@@ -207,10 +207,8 @@ def copy_table(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 
 def _folder_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
 
 
 def compact(spark: SparkSession, source: str, target: str, min_file_bytes: int = COMPACT_MIN_FILE_BYTES) -> dict:

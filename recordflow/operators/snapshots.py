@@ -10,11 +10,18 @@ see one complete version; a rerun of an applied batch is skipped.
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Callable, Iterable
 
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from recordflow.session import full_path
+from recordflow.sources.folders import open_folder
+
+VERSION = re.compile("v=[0-9]+")
+
 
 class SnapshotTable:
     """A merge-updated table at ``path``."""
@@ -24,25 +31,12 @@ class SnapshotTable:
         self.path = path.rstrip("/")
 
     # -------------------------------------------------------------- listing
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
     def versions(self) -> list[int]:
         """Committed version numbers, ascending."""
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        if not fs.exists(root):
-            return []
-        out = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("v=") and name[2:].isdigit():
-                marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "batches/_SUCCESS")
-                if fs.exists(marker):
-                    out.append(int(name[2:]))
-        return sorted(out)
+        store, base = open_folder(full_path(self.path))
+        found = [i.path for i in store.get_file_info(FileSelector(base, allow_not_found=True)) if VERSION.fullmatch(i.base_name)]
+        marks = store.get_file_info([f"{path}/batches/_SUCCESS" for path in found]) if found else []
+        return sorted(int(path.rpartition("=")[2]) for path, mark in zip(found, marks) if mark.is_file)
 
     def _dir(self, version: int) -> str:
         return posixpath.join(self.path, f"v={version:06d}")
@@ -57,7 +51,7 @@ class SnapshotTable:
         v = self.versions()
         if not v:
             return set()
-        return {r["batch"] for r in self.spark.read.json(self._dir(v[-1]) + "/batches").collect() if r["batch"]}
+        return {r["batch"] for r in self.spark.read.schema("batch string").json(self._dir(v[-1]) + "/batches").collect() if r["batch"]}
 
     # --------------------------------------------------------------- writes
     def merge(

@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.records import access_log_instant
-from recordflow.functions.text import evaluated_once, unsigned_long
+from recordflow.functions.text import base_name, evaluated_once, unsigned_long
 from recordflow.plans.logs import ACCESS_TOKENS_SQL
 from recordflow.plans.traffic import VALID_TRAFFIC_SQL
 from recordflow.session import dataset_key, table_path, work_path
-from recordflow.sources.files import delimited, file_lines_at, read_lines_at
+from recordflow.sources.files import delimited
+from recordflow.sources.parts import PART_BYTES, file_lines_at, read_lines_at
 from recordflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -69,6 +70,15 @@ def land_folder(spark: SparkSession, folder: str, root: str, table: str) -> Data
     return spark.read.parquet(path)
 
 
+def load_large_files(spark: SparkSession, folder: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """(file, offset, value): every line of the files under ``folder``, each named by its base name.
+
+    Several tasks share a file of more than ``part_bytes``.
+    """
+    lines = read_lines_at(spark, folder, part_bytes)
+    return lines.select(base_name("file").alias("file"), "offset", "value")
+
+
 def load_raw_folder(spark: SparkSession, root: str) -> DataFrame:
     """(file, offset, value): every line of the stored text files with its place in bytes."""
     return file_lines_at(read_table(spark, root, "text_files"))

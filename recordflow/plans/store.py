@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators import filestore as S
+from recordflow.operators.mirror import sync_mirror
 from recordflow.operators.snapshots import SnapshotTable
 from recordflow.plans.words import pack_small_files
 from recordflow.session import dataset_key, fresh_path, table_path, work_path
+from recordflow.sinks.text import refuse_overlap
 from recordflow.sources.files import read_packed
 from recordflow.sources.tables import read_table
 
@@ -214,3 +216,9 @@ def manifest_refresh_upsert(spark: SparkSession, root: str, table: str | None =
 
     t.merge(None, listing, combine)
     return t.read().select("path", "length", "md5")
+
+
+def store_mirror_sync(spark: SparkSession, root: str, mirror: str) -> DataFrame:
+    """Bring the mirror of the store at ``mirror`` up to date; returns what was done for each path."""
+    refuse_overlap(mirror, table_path(root, "text_files"))
+    return sync_mirror(_files(spark, root).select("path", "content"), mirror)

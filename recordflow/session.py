@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,16 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
+def full_path(path: str) -> str:
+    """``path`` with scheme and host spelled out; missing ones are those of the session's default file system."""
+    parts = urlsplit(path, allow_fragments=False)
+    spark = SparkSession.getActiveSession()
+    default = urlsplit(spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") if spark else "file:///")
+    scheme = parts.scheme or default.scheme
+    host = parts.netloc or (default.netloc if scheme == default.scheme else "")
+    return f"{scheme}://{host}{posixpath.normpath(parts.path or '/')}"
+
+
 def table_path(root: str, name: str) -> str:
     """The Parquet file or folder of table ``name`` in folder ``root``."""
     return posixpath.join(root.rstrip("/"), f"{name}.parquet")

@@ -2,31 +2,21 @@
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Sequence
-from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NULL_TEXT = "null"
-
+from recordflow.session import full_path
 
-def _norm(p: str) -> str:
-    """``p`` with scheme and host spelled out; missing ones are those of the session's default file system."""
-    parts = urlsplit(p)
-    spark = SparkSession.getActiveSession()
-    default = urlsplit(spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") if spark else "file:///")
-    scheme = parts.scheme or default.scheme
-    host = parts.netloc or (default.netloc if scheme == default.scheme else "")
-    return f"{scheme}://{host}{posixpath.normpath(parts.path or '/')}"
+NULL_TEXT = "null"
 
 
 def refuse_overlap(out: str, *inputs: str) -> None:
     """Raise when ``out`` equals, contains or lies inside any input path."""
-    o = _norm(out)
+    o = full_path(out)
     for i in inputs:
-        n = _norm(i)
+        n = full_path(i)
         if o == n or o.startswith(n + "/") or n.startswith(o + "/"):
             raise ValueError(f"output {out!r} overlaps input {i!r}")
 

@@ -2,28 +2,14 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from recordflow.functions.text import evaluated_once, split_keep_inner
-
-_LINE = re.compile(rb"[^\r\n]*+(?:\r\n?|\n)|[^\r\n]++")
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-LINES_TOGETHER = 20_000
-
-WHOLE_FILE_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType(), False),
-        T.StructField("modified", T.TimestampType(), True),
-        T.StructField("length", T.LongType(), False),
-        T.StructField("content", T.BinaryType(), False),
-    ]
-)
+from recordflow.sources.folders import list_files
+from recordflow.sources.parts import read_lines_at
 
 
 def _file_name() -> Column:
@@ -92,46 +78,6 @@ class small_file_packing:
         return False
 
 
-def _lines_of(path: str, content: bytes) -> Iterator[tuple[str, int, str]]:
-    """(path, offset, value) of every line of one file."""
-    if content == _BYTE_ORDER_MARK:
-        return
-    for m in _LINE.finditer(content):
-        line = m[0] if m.start() else m[0].removeprefix(_BYTE_ORDER_MARK)
-        yield path, m.start(), line.rstrip(b"\r\n").decode("utf-8", "replace")
-
-
-def file_lines_at(files: DataFrame) -> DataFrame:
-    """(file, offset, value): the lines of (path, content) rows with the place of their first byte.
-
-    Offsets count every stored byte, line ends and a byte-order mark included.
-    Lines end at LF, CR LF or CR and a final line end adds no line. A leading
-    mark is dropped from the value, invalid bytes become U+FFFD. Spark has no
-    function for places in bytes, so files are cut in Python, each where it
-    was read and a bounded number of lines at a time.
-    """
-
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frame = lambda rows: pd.DataFrame(rows, columns=["file", "offset", "value"])
-        rows: list[tuple[str, int, str]] = []
-        for f in frames:
-            for path, content in zip(f["path"], f["content"]):
-                for row in _lines_of(path, bytes(content)):
-                    rows.append(row)
-                    if len(rows) == LINES_TOGETHER:
-                        yield frame(rows)
-                        rows = []
-        if rows:
-            yield frame(rows)
-
-    return files.select("path", "content").mapInPandas(cut, "file string, offset long, value string")
-
-
-def read_lines_at(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_lines_at`` over all files under ``folder``, subfolders included; files must be under 2 GiB each."""
-    return file_lines_at(read_whole_files(spark, folder, include_empty=False))
-
-
 def delimited(lines: DataFrame, fields: Sequence[tuple[str, int, str]], sep: str = "\t") -> DataFrame:
     """``lines`` plus named fields of their ``value``, which has no header.
 
@@ -175,36 +121,8 @@ def read_whole_files(spark: SparkSession, path: str, include_empty: bool = True)
     )
     if not include_empty:
         return df
-    empties = _list_empty_files(spark, path)
-    if not empties:
-        return df
-    extra = spark.createDataFrame(
-        [(p, m, 0, bytearray()) for p, m in empties], WHOLE_FILE_SCHEMA
-    )
-    return df.unionByName(extra)
-
-
-def _list_empty_files(spark: SparkSession, path: str) -> list:
-    """Zero-byte, non-hidden files under ``path`` (path, modification time)."""
-    import datetime
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    it = fs.listFiles(root, True)
-    out = []
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if st.getLen() == 0 and not name.startswith(("_", ".")):
-            out.append(
-                (
-                    st.getPath().toString(),
-                    datetime.datetime.fromtimestamp(st.getModificationTime() / 1000, datetime.timezone.utc),
-                )
-            )
-    return out
+    empty = list_files(spark, path).where(F.col("length") == 0)
+    return df.union(empty.select("path", "modified", "length", F.lit(b"").alias("content")))
 
 
 def read_packed(spark: SparkSession, path: str) -> DataFrame:
