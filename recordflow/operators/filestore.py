@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.operators.joins import fits_broadcast
 from recordflow.sinks.text import refuse_overlap
 
 # A compacted output file holds at least this many bytes, but the last.
@@ -179,14 +182,12 @@ def reconcile(a: DataFrame, b: DataFrame) -> DataFrame:
     """One row (expected, copied, mismatched) comparing row multisets of ``a`` and ``b``.
 
     expected and copied are the row counts; mismatched sums, over distinct
-    rows, |count in a - count in b|. One shuffle on the full row, where
-    copies of a row fold together map-side.
+    rows, |count in a - count in b|. Rows are compared by a 256-bit digest made
+    where they are read, so the shuffle moves 32 bytes of each instead of the row.
     """
-    cols = a.columns
-    tagged = a.select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b")).unionByName(
-        b.select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b"))
-    )
-    per_row = tagged.groupBy(*cols).agg(F.sum("_a").alias("_na"), F.sum("_b").alias("_nb"))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in a.columns]), {"ignoreNullFields": "false"}), 256)).alias("_row")
+    tagged = a.select(digest, F.lit(1).alias("_a"), F.lit(0).alias("_b")).unionByName(b.select(digest, F.lit(0).alias("_a"), F.lit(1).alias("_b")))
+    per_row = tagged.groupBy("_row").agg(F.sum("_a").alias("_na"), F.sum("_b").alias("_nb"))
     return per_row.agg(
         F.coalesce(F.sum("_na"), F.lit(0)).cast("long").alias("expected"),
         F.coalesce(F.sum("_nb"), F.lit(0)).cast("long").alias("copied"),
@@ -306,3 +307,51 @@ def merge_listing(table: DataFrame | None, listing: DataFrame) -> tuple[DataFram
     )
     return cur, counts
 
+
+def _parent(path: Column) -> Column:
+    """The path before the last '/', or '/' where that is empty."""
+    cut = F.substring_index(path, "/", -1)
+    head = path.substr(F.lit(1), F.char_length(path) - F.char_length(cut) - 1)
+    return F.when(F.coalesce(head, F.lit("")) == "", "/").otherwise(head)
+
+
+def directory_digests(files: DataFrame) -> DataFrame:
+    """(dir, digest) of every directory above (path, md5) rows, '/' included.
+
+    The digest is the MD5 of one line per file and directory right below:
+    ``f`` or ``d``, its digest and its name, in code-point order. Equal digests
+    thus mean equal names and contents at any depth. Directories are digested
+    level by level from the deepest one up, so each is shuffled once.
+    """
+    name = F.substring_index("path", "/", -1)
+    line = lambda kind: F.concat(F.lit(kind + " "), F.col("digest"), F.lit(" "), name, F.lit("\n"))
+    depth = lambda dir: F.when(dir == "/", 0).otherwise(F.char_length(dir) - F.char_length(F.replace(dir, F.lit("/"))) + (~dir.startswith("/")).cast("int"))
+    entries = files.select("path", F.lower("md5").alias("digest")).select(_parent(F.col("path")).alias("dir"), line("f").alias("line"))
+    entries = entries.withColumn("depth", depth(F.col("dir"))).checkpoint(eager=True)
+    deepest = entries.agg(F.max("depth")).first()[0]
+    if deepest is None:
+        return files.sparkSession.createDataFrame([], "dir string, digest string")
+    levels, below = [], None
+    for level in range(deepest, -1, -1):
+        lines = entries.where(F.col("depth") == level).select("dir", "line")
+        if below is not None:
+            lines = lines.union(below.where(F.col("path") != "/").select(_parent(F.col("path")).alias("dir"), line("d").alias("line")))
+        digest = F.md5(F.array_join(F.sort_array(F.collect_list("line")), "").cast("binary"))
+        below = lines.groupBy(F.col("dir").alias("path")).agg(digest.alias("digest")).checkpoint(eager=True)
+        levels.append(below)
+    return reduce(DataFrame.union, levels).select(F.col("path").alias("dir"), "digest")
+
+
+def compare_trees(before: DataFrame, after: DataFrame, digests: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """(path, change) between two listings of (path, md5): '+' added, '-' removed, 'M' modified.
+
+    Only files right below a directory whose digest differs are compared; all
+    others are equal. Stored ``digests`` of both sides save making them anew.
+    """
+    old, new = digests or (directory_digests(before), directory_digests(after))
+    changed = old.join(new.withColumnRenamed("digest", "now"), "dir", "full_outer").where(~F.col("digest").eqNullSafe(F.col("now"))).select("dir")
+    changed = F.broadcast(changed) if fits_broadcast(changed, ["dir"]) else changed
+    side = lambda files, md5: files.withColumn("dir", _parent(F.col("path"))).join(changed, "dir", "left_semi").select("path", F.lower("md5").alias(md5))
+    both = side(before, "old").join(side(after, "new"), "path", "full_outer")
+    change = F.when(F.col("old").isNull(), "+").when(F.col("new").isNull(), "-").when(F.col("old") != F.col("new"), "M")
+    return both.select("path", change.alias("change")).where(F.col("change").isNotNull())

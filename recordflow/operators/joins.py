@@ -14,11 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Dimensions up to this many estimated bytes are broadcast.
 BROADCAST_LIMIT_BYTES = 256 << 20
+# Keys with fewer fact rows are never worth splitting.
+MIN_PART_ROWS = 100_000
 
 
 def estimated_bytes(df: DataFrame, text_cols: Sequence[str]) -> int:
@@ -39,40 +41,37 @@ def fits_broadcast(df: DataFrame, text_cols: Sequence[str], limit: int = BROADCA
     return estimated_bytes(df, text_cols) <= limit
 
 
-def hot_keys(facts: DataFrame, key: str, share: float = 0.01, min_rows: int = 100_000) -> list:
-    """Keys holding more than ``share`` of the fact rows (and at least ``min_rows``).
+def hot_keys(facts: DataFrame, key: str, part_rows: int | None = None) -> dict:
+    """Keys with more than ``part_rows`` fact rows, and into how many parts of that size each falls.
 
-    At most 1 / ``share`` keys can qualify, so the returned list is bounded.
+    By default a part is a quarter of an even share of all rows for one shuffle
+    task, so that parts dealt by hash fill tasks evenly, but no less than
+    ``MIN_PART_ROWS``. At most four keys per shuffle task can exceed that, so the
+    result is bounded.
     """
-    total = facts.count()
-    threshold = max(int(total * share), min_rows)
-    rows = facts.groupBy(key).count().where(F.col("count") > threshold).select(key).collect()
-    return [r[0] for r in rows]
+    counts = facts.groupBy(key).count().where(F.col(key).isNotNull())
+    if part_rows is None:
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        part_rows = max(MIN_PART_ROWS, facts.count() // (4 * tasks))
+    return {r[key]: -(-r["count"] // part_rows) for r in counts.where(F.col("count") > part_rows).collect()}
 
 
-def salted_left_join(
-    facts: DataFrame,
-    dim: DataFrame,
-    key: str,
-    hot: Sequence,
-    salts: int = 32,
-    salt_source: Sequence[str] | None = None,
-) -> DataFrame:
-    """``facts`` left-joined to ``dim`` on ``key``, hot keys spread over ``salts`` tasks.
+def salted_left_join(facts: DataFrame, dim: DataFrame, key: str, hot: dict, salt_source: Sequence[str] | None = None) -> DataFrame:
+    """``facts`` left-joined to ``dim`` on ``key``, each key of ``hot`` spread over its number of parts.
 
     A fact row of a hot key gets a salt from a hash of its own columns
     (deterministic, so a retried task sees the same salts); each dimension
-    row of a hot key is copied once per salt. Other keys use salt 0.
+    row of a hot key is copied once per part. Other keys use salt 0.
     """
     if not hot:
         return facts.join(dim.hint("shuffle_merge"), key, "left")
-    is_hot = F.col(key).isin(list(hot))
+    kind = facts.schema[key].dataType.simpleString()
+    parts = F.broadcast(facts.sparkSession.createDataFrame(list(hot.items()), f"_key {kind}, _parts int"))
     src = [F.col(c) for c in (salt_source or facts.columns)]
-    salted_facts = facts.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*src), F.lit(salts))).otherwise(F.lit(0)).cast("int")
-    )
-    copies: Column = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_dim = dim.withColumn("_salt", F.explode(copies))
+    tagged = facts.join(parts, F.col(key) == F.col("_key"), "left")
+    salted_facts = tagged.withColumn("_salt", F.coalesce(F.pmod(F.xxhash64(*src), F.col("_parts")), F.lit(0)).cast("int")).drop("_key", "_parts")
+    copies = F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)
+    salted_dim = dim.join(parts, F.col(key) == F.col("_key"), "left").withColumn("_salt", F.explode(copies)).drop("_key", "_parts")
     joined = salted_facts.join(salted_dim.hint("shuffle_merge"), [key, "_salt"], "left")
     return joined.drop("_salt")
 

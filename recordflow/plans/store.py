@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators import filestore as S
+from recordflow.operators import listings as L
 from recordflow.operators.mirror import sync_mirror
 from recordflow.operators.snapshots import SnapshotTable
 from recordflow.plans.words import pack_small_files
@@ -106,6 +107,39 @@ COMPACT_ACCESS_LOGS_SQL = """
 SELECT file, "offset", value FROM access_log
 """
 
+FILE_MOVES_SQL = """
+WITH e AS (SELECT DISTINCT path, listed, lower(md5) AS md5 FROM file_listings),
+t AS (SELECT listed, lag(listed) OVER (ORDER BY listed) AS before FROM (SELECT DISTINCT listed FROM e)),
+gone AS (
+  SELECT t.listed, e.path, e.md5, row_number() OVER (PARTITION BY t.listed, e.md5 ORDER BY encode(e.path)) AS k
+  FROM t JOIN e ON e.listed = t.before WHERE NOT EXISTS (FROM e x WHERE x.listed = t.listed AND x.path = e.path)),
+new AS (
+  SELECT t.listed, e.path, e.md5, row_number() OVER (PARTITION BY t.listed, e.md5 ORDER BY encode(e.path)) AS k
+  FROM t JOIN e ON e.listed = t.listed
+  WHERE t.before IS NOT NULL AND NOT EXISTS (FROM e x WHERE x.listed = t.before AND x.path = e.path))
+SELECT listed, gone.path AS from_path, new.path AS to_path, md5 FROM gone JOIN new USING (listed, md5, k)
+"""
+
+FILE_VERSION_HISTORY_SQL = """
+WITH t AS (
+  SELECT listed, row_number() OVER (ORDER BY listed) AS k, lead(listed) OVER (ORDER BY listed) AS after
+  FROM (SELECT DISTINCT listed FROM file_listings)),
+e AS (SELECT path, k, listed, after, lower(any_value(md5)) AS md5, max(length) AS length FROM file_listings JOIN t USING (listed) GROUP BY ALL),
+r AS (SELECT *, k - row_number() OVER (PARTITION BY path, md5 ORDER BY k) AS run FROM e),
+v AS (SELECT path, md5, max(length) AS length, min(listed) AS valid_from, arg_max(coalesce(after, TIMESTAMPTZ 'infinity'), k) AS ends FROM r GROUP BY path, md5, run)
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY valid_from) AS INTEGER) AS version, md5, length, valid_from,
+       nullif(ends, TIMESTAMPTZ 'infinity') AS valid_to
+FROM v
+"""
+
+LAST_NIGHT_CHANGES_SQL = """
+WITH t AS (SELECT DISTINCT listed FROM file_listings ORDER BY listed DESC LIMIT 2),
+a AS (SELECT DISTINCT path, lower(md5) AS md5 FROM file_listings WHERE listed = (SELECT min(listed) FROM t)),
+b AS (SELECT DISTINCT path, lower(md5) AS md5 FROM file_listings WHERE listed = (SELECT max(listed) FROM t))
+SELECT path, CASE WHEN a.md5 IS NULL THEN '+' WHEN b.md5 IS NULL THEN '-' ELSE 'M' END AS change
+FROM a FULL JOIN b USING (path) WHERE a.md5 IS DISTINCT FROM b.md5
+"""
+
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "text_files")
@@ -222,3 +256,41 @@ def store_mirror_sync(spark: SparkSession, root: str, mirror: str) -> DataFrame:
     """Bring the mirror of the store at ``mirror`` up to date; returns what was done for each path."""
     refuse_overlap(mirror, table_path(root, "text_files"))
     return sync_mirror(_files(spark, root).select("path", "content"), mirror)
+
+
+def directory_digests(spark: SparkSession, root: str) -> DataFrame:
+    """One digest per directory of all names and contents below it."""
+    return S.directory_digests(S.digests(_files(spark, root)))
+
+
+def last_night_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Files added, removed or modified between the last two listings, folders of equal digest left out."""
+    listings = read_table(spark, root, "file_listings")
+    nights = [r[0] for r in listings.select("listed").distinct().orderBy(F.desc("listed")).limit(2).collect()]
+    after, before = (listings.where(F.col("listed") == F.lit(t)).select("path", F.lower("md5").alias("md5")).distinct() for t in (nights[0], nights[-1]))
+    return S.compare_trees(before, after)
+
+
+def file_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Files moved or renamed between nightly listings, so that mirrors can move them too."""
+    return L.file_moves(read_table(spark, root, "file_listings"))
+
+
+def file_version_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Every version of every file with the time it was stored, kept as a table that grows by a listing a night.
+
+    A new table starts from all listings but the last. Listings that are later
+    than any in the table are then added one by one; known ones change nothing.
+    """
+    history = SnapshotTable(spark, table or fresh_path(spark, "file_version_history"))
+    listings = read_table(spark, root, "file_listings").select("path", "listed", "length", "md5")
+    nights = [r[0] for r in listings.select("listed").distinct().orderBy("listed").collect()]
+    known = history.applied_batches()
+    if not known and len(nights) > 1:
+        history.merge(nights[-2].isoformat(), listings.where(F.col("listed") < F.lit(nights[-1])), lambda _, rows: L.version_history(rows))
+        known = {nights[-2].isoformat()}
+    for night in nights:
+        if night.isoformat() > max(known, default=""):
+            rows = listings.where(F.col("listed") == F.lit(night))
+            history.merge(night.isoformat(), rows, lambda old, new, night=night: L.version_history(new) if old is None else L.add_listing(old, new, night))
+    return history.read()

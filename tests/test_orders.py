@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from oracle import assert_matches_sql
 from recordflow.operators import orders as O
-from recordflow.operators.joins import salted_left_join
+from recordflow.operators.joins import hot_keys, salted_left_join
 from recordflow.plans import orders as P
 
 ORACLE_CASES = [
@@ -43,7 +43,7 @@ def test_lookup_rules_on_invented_rows(spark):
 def test_salted_join_spreads_hot_key_and_keeps_every_row(spark):
     facts = spark.createDataFrame([(i, "hot" if i % 10 else f"k{i}") for i in range(2000)], "id int, k string")
     dim = spark.createDataFrame([("hot", "H"), ("k10", "ten")], "k string, name string")
-    joined = salted_left_join(facts, dim, "k", ["hot"], salts=8)
+    joined = salted_left_join(facts, dim, "k", {"hot": 8})
     rows = joined.collect()
     assert len(rows) == 2000
     assert sum(1 for r in rows if r["name"] == "H") == 1800
@@ -82,3 +82,19 @@ def test_template_lines(spark, scratch):
     assert line == "136\tFlow[up:1\tdown:null] {x}"
     write_template(df, scratch + "/t", "{phone}:{up}")
     assert [r[0] for r in spark.read.text(scratch + "/t").collect()] == ["136:1"]
+
+
+def test_a_key_with_most_rows_is_spread_evenly_over_tasks_by_its_size(spark):
+    facts = spark.range(20_000).selectExpr("id", "CASE WHEN id % 5 > 0 THEN 'hot' WHEN id % 50 = 0 THEN 'warm' ELSE concat('k', id) END AS k")
+    dim = spark.createDataFrame([("hot", "H"), ("warm", "W")], "k string, name string")
+    hot = hot_keys(facts, "k", part_rows=40)
+    assert hot == {"hot": 400, "warm": 10} and hot_keys(facts, "k") == {}
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # tasks as planned
+    try:
+        joined = salted_left_join(facts, dim, "k", hot)
+        per_task = [r["count"] for r in joined.where("name = 'H'").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sum(per_task) == 16_000 and len(per_task) == 8 and max(per_task) < 1.5 * 16_000 / 8
+    assert joined.count() == 20_000
