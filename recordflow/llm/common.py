@@ -55,10 +55,15 @@ def with_row(df: DataFrame, **columns: Column) -> DataFrame:
 
 
 def unpack_row(df: DataFrame, **columns: Column) -> DataFrame:
-    """The input's columns followed by result columns, which replace namesakes."""
+    """The input's columns followed by result columns, which replace namesakes.
+
+    Results are worked out before the input is unpacked, so that no input
+    column is taken for a work column of the same name.
+    """
     taken = {n.lower() for n in columns}
+    worked = df.select("row", F.struct(*[c.alias(n) for n, c in columns.items()]).alias("result"))
     kept = [F.col(f"row.`{c}`") for c in df.schema["row"].dataType.names if c.lower() not in taken]
-    return df.select(*kept, *[c.alias(n) for n, c in columns.items()])
+    return worked.select(*kept, *[F.col(f"result.`{n}`") for n in columns])
 
 
 def row_hash(df: DataFrame, seed: int = 0) -> Column:

@@ -6,9 +6,16 @@ from conftest import data_dir
 from corpus_rows import odd_rows, table
 
 
+# What the stages call their own columns and results.
+WORK_NAMES = (
+    "size", "order", "run", "inside", "base", "quota", "ends", "runs", "target", "taken", "source_size", "p_source", "s_source", "result",
+    "weight", "copies", "shard_of", "bytes", "host", "host_rate", "failed", "n_words", "n_hit", "items", "words", "item_id", "fingerprint", "component", "place", "key",
+)
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_keep_columns_and_bear_odd_and_empty_tables(spark, name, stage):
-    docs = table(spark, odd_rows()).withColumns({c: F.lit(c) for c in ("kept", "spans", "draws", "row", "id", "fp", "n")})
+    docs = table(spark, odd_rows()).withColumns({c: F.lit(c) for c in ("kept", "spans", "draws", "row", "id", "fp", "n", *WORK_NAMES)})
     out = stage(spark, docs, data_dir())
     rows = out.collect()
     assert out.columns == docs.columns + ["shard", "slot"] * (name == "shards")
