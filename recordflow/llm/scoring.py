@@ -30,9 +30,9 @@ LISTED = 100_000  # at most so many words' counts travel to every task
 SMOOTHING = 0.1
 END = b""  # no word is empty
 
-BATCH, WINDOW = 64, 16
+BATCH, WINDOW = 256, 16
 ROUNDS = 2
-RATE = 0.05
+RATE = 0.1
 SCORED_TOGETHER = 1024
 HIGHEST = 80  # keeps exponentials within single precision
 
@@ -189,15 +189,14 @@ def _words(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def _texts(frames: Iterator[pd.DataFrame], vocabulary: Vocabulary) -> Iterator[np.ndarray]:
-    """The start and all tokens of each text."""
+def _texts(frames: Iterator[pd.DataFrame], start: int) -> Iterator[np.ndarray]:
+    """``start`` and all tokens of each text."""
     for f in frames:
-        for text in f["text"]:
-            ids, _ = vocabulary.ids(_words(text))
-            yield np.concatenate([[vocabulary.head + ENDINGS], ids]).astype(np.int32)
+        for ids in f["ids"]:
+            yield np.concatenate([[start], np.frombuffer(ids, np.uint16)]).astype(np.int32)
 
 
-def train_replica(model: Model, frames: Iterator[pd.DataFrame], vocabulary: Vocabulary) -> tuple[Model, int]:
+def train_replica(model: Model, frames: Iterator[pd.DataFrame]) -> tuple[Model, int]:
     """``model`` after one pass over every token of a task's texts, and how many there were.
 
     Up to ``BATCH`` texts are read side by side, each with its own state. The
@@ -205,7 +204,7 @@ def train_replica(model: Model, frames: Iterator[pd.DataFrame], vocabulary: Voca
     """
     model = Model(*[a.copy() for a in model.arrays()])
     speeds = [np.full_like(a, 1e-2) for a in model.arrays()]
-    coming, seen = _texts(frames, vocabulary), 0
+    coming, seen = _texts(frames, len(model.inputs) - 1), 0
     texts, h = [], np.zeros((0, UNITS), np.float32)
     while True:
         fresh = list(islice(coming, BATCH - len(texts)))
@@ -229,17 +228,16 @@ def _average(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"team": [0], "seen": [int(rows["seen"].sum())], "weights": [mean.tobytes()]})
 
 
-def fit(texts: DataFrame, model: Model, vocabulary: Vocabulary) -> Model:
+def fit(texts: DataFrame, model: Model) -> Model:
     """Each round every task trains a copy on its whole texts; the copies' mean starts the next."""
     context = texts.sparkSession.sparkContext
     shapes = [a.shape for a in model.arrays()]
     schema = "team int, seen long, weights binary"
-    words = context.broadcast(vocabulary)
     for _ in range(ROUNDS):
         start = context.broadcast(model)
 
         def replica(frames: Iterator[pd.DataFrame], start=start) -> Iterator[pd.DataFrame]:
-            trained, seen = train_replica(start.value, frames, words.value)
+            trained, seen = train_replica(start.value, frames)
             if seen:
                 blob = np.concatenate([a.ravel() for a in trained.arrays()]).astype(np.float32).tobytes()
                 yield pd.DataFrame({"team": [zlib.crc32(blob) % 16], "seen": [seen], "weights": [blob]})
@@ -318,38 +316,45 @@ def score_documents(docs: DataFrame, training: Column, doc_id: str = "doc_id", t
     model_id = np.array([i if i < head else head + ending_class(w) for i, (w, _) in enumerate(top)])
     vocabulary = Vocabulary({w: i for i, (w, _) in enumerate(top)}, model_id, np.log10(n_top + SMOOTHING), head)
     start = new_model(np.concatenate([n_top[:head], np.zeros(max(0, head - len(top)))]), tail[:, 0])
-    model = fit(learn, start, vocabulary)
 
-    sent = spark.sparkContext.broadcast((model, vocabulary))
+    sent = spark.sparkContext.broadcast(vocabulary)
     # What a word's own count is divided by inside its ending class.
     share = np.log10(tail[:, 0] + SMOOTHING * (tail[:, 1] + 1))
     kind = docs.schema[doc_id].dataType.simpleString()
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, vocabulary = sent.value
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary = sent.value
         for f in frames:
-            texts, rows = [], []
+            rows = []
             for text in f["text"]:
                 words = _words(text)
                 ids, at = vocabulary.ids(words)
                 listed = at[at >= 0]
                 outside = ids[ids >= head] - head
                 plain = vocabulary.log_count[listed]
-                texts.append(ids.astype(np.int32))
-                rows.append((len(words), int((n_top[listed] > 0).sum()), plain.sum(), plain[listed >= head].sum() - share[outside].sum(), [words[i].decode("utf-8", "replace") for i in np.flatnonzero(at < 0)]))
-            out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "score", "rare"])
-            out["score"] += score_ids(model, texts) / np.log(10)
+                rare = [words[i].decode("utf-8", "replace") for i in np.flatnonzero(at < 0)]
+                rows.append((ids.astype(np.uint16).tobytes(), len(words), int((n_top[listed] > 0).sum()), plain.sum(), plain[listed >= head].sum() - share[outside].sum(), rare))
+            out = pd.DataFrame(rows, columns=["ids", "n_tokens", "n_known", "base", "in_class", "rare"])
             out.insert(0, "id", f["id"])
-            yield out
+            yield out.assign(learn=f["learn"])
 
-    scanned = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInPandas(
-        score, f"id {kind}, n_tokens long, n_known long, base double, score double, rare array<string>"
-    )
-    scanned = stored(scanned.withColumn("row", F.monotonically_increasing_id()), "lm_scores")
-    rare = scanned.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
+    # Each text is cut into words once here; training and scoring read the ids.
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("learn"))
+    own = "n_tokens long, n_known long, base double, in_class double"
+    texts = texts.mapInPandas(read, f"id {kind}, ids binary, {own}, rare array<string>, learn boolean")
+    texts = stored(texts.withColumn("row", F.monotonically_increasing_id()), "lm_words")
+    model = spark.sparkContext.broadcast(fit(texts.where("learn").select("ids"), start))
+
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            texts = [np.frombuffer(ids, np.uint16).astype(np.int32) for ids in f["ids"]]
+            yield f.drop(columns="ids").assign(score=f["in_class"] + score_ids(model.value, texts) / np.log(10))
+
+    scored = texts.select("id", "ids", "n_tokens", "n_known", "base", "in_class", "row").mapInPandas(score, f"id {kind}, {own}, row long, score double")
+    rare = texts.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
     rare = rare.groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("logs"), F.count("n").alias("found"))
     logs = F.coalesce("logs", F.lit(0.0))
-    return scanned.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         "id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),

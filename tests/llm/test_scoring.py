@@ -80,8 +80,8 @@ def test_training_reads_every_token_and_carries_the_state(monkeypatch):
 
     learn.last = 0
     monkeypatch.setattr(scoring, "learn_window", learn)
-    frames = [pd.DataFrame({"key": range(len(t)), "text": t}) for t in (texts[:50], texts[50:])]
-    _, seen = scoring.train_replica(small_model(rng), iter(frames), vocabulary)
+    ids = [vocabulary.ids(scoring._words(t))[0].astype(np.uint16).tobytes() for t in texts]
+    _, seen = scoring.train_replica(small_model(rng), iter([pd.DataFrame({"ids": i}) for i in (ids[:50], ids[50:])]))
     assert sorted(learned) == sorted(vocabulary.ids(scoring._words(t))[0].tolist() for t in texts)
     assert seen == sum(sizes) + len(sizes)
 
