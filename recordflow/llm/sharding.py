@@ -21,6 +21,8 @@ ROW_BITS = 24
 # Each refinement splits an interval into 2**PROBE_BITS parts.
 PROBE_BITS = 10
 KEY_BITS = 64
+# Groups up to this share of a shard are never cut; a boundary moves by half of that at most.
+KEPT_WHOLE = 0.2
 
 
 @dataclass
@@ -57,7 +59,8 @@ def find_boundaries(keys: DataFrame, shards: int, tolerance: float) -> list[int]
                     continue
                 # The boundary lies in this part: take its nearer edge if that is close enough.
                 before, after = b.target - below, below + size - b.target
-                if min(before, after) <= slack or finer == 0:
+                whole = finer == ROW_BITS and size <= KEPT_WHOLE * total / shards
+                if min(before, after) <= slack or whole or finer == 0:
                     b.key = (part if before <= after else part + 1) << finer
                 else:
                     b.prefix, b.below = part, below
@@ -75,9 +78,9 @@ def shard_by_bytes(rows: DataFrame, shards: int, size: Column, group: Column, to
     ``size`` is a row's weight in bytes (null counts as 0). Boundaries are off
     their ideal place by at most ``tolerance`` of a shard, or by half a row
     where single rows are larger than that. Rows equal in ``group`` stay
-    together in one shard unless a boundary cannot be placed within tolerance
-    without cutting them; a group that holds a third of all rows is spread
-    over as many shards as its bytes need.
+    together in one shard if they take up to ``KEPT_WHOLE`` of it, for which a
+    boundary moves by up to half their bytes; a group that holds a third of all
+    rows is spread over as many shards as its bytes need.
 
     Repeated rows are placed one by one. An empty table gives an empty result.
     Input columns named ``shard`` or ``slot`` are replaced.

@@ -54,3 +54,12 @@ def test_documents_fill_the_shards_evenly(spark):
     assert len(got) == got.doc_id.nunique() == 1000
     sizes = got.groupby("shard")["size"].sum()
     assert len(sizes) == 24 and sizes.max() - sizes.min() <= 2 * got["size"].max()
+
+
+def test_groups_up_to_a_fifth_of_a_shard_are_never_cut(spark):
+    rows = [(i, f"text {i // 10} " * 25, "en", "s", 1) for i in range(900)]
+    homes, sizes = defaultdict(set), Counter()
+    for r in place(table(spark, rows), 9).collect():
+        homes[r["text"]].add(r["shard"])
+        sizes[r["shard"]] += 1
+    assert all(len(s) == 1 for s in homes.values()) and 90 <= min(sizes.values()) <= max(sizes.values()) <= 110
