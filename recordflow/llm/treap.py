@@ -21,6 +21,7 @@ from functools import reduce
 from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -28,10 +29,9 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.common import stored
 
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Every byte that is part of no term becomes a blank; capitals become small.
 _TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
-SEGMENT_ROWS, SEGMENT_TERMS = 4096, 1 << 20
+SEGMENT_ROWS, SEGMENT_TERMS = 4096, 1 << 19
 OPENED_TOGETHER = 256
 TERMS_TOGETHER = 1 << 20  # terms of the searches answered in one pass over the index
 
@@ -67,8 +67,8 @@ class Tree:
         bits = np.unpackbits(np.frombuffer(filled, np.uint8), count=4 * inner).astype(bool)
         quarters = np.zeros(4 * (inner + 1), np.int32)
         quarters[4:][bits] = np.arange(2, 2 + bits.sum())
-        around = np.concatenate([[0, 0], np.flatnonzero(bits) // 4 + 1])
-        highest = np.concatenate([[0], drops]).astype(np.int64)
+        around = np.concatenate([[0, 0], np.flatnonzero(bits) // 4 + 1]).astype(np.int32)
+        highest = np.concatenate([np.zeros(1, np.int32), drops])
         start = 2
         for width in widths[1:]:
             level = slice(start, start + width)
@@ -223,8 +223,13 @@ def search(docs: DataFrame, items: DataFrame, most: int = 20, doc_id: str = "doc
     number of terms, so any number of them can be asked.
     """
     spark = docs.sparkSession
-    n = F.regexp_count(F.col(text), F.lit(TERM))
-    n_docs, n_terms = docs.agg(F.count_if(n > 0), F.coalesce(F.sum(n), F.lit(0))).first()
+
+    @F.pandas_udf("long")
+    def size(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(terms_of(t)) for t in texts], dtype="int64")
+
+    sizes = docs.select(size(F.col(text)).alias("n"))
+    n_docs, n_terms = sizes.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
     segments = stored(index(docs, n_docs, n_terms, doc_id, text), "search_segments")
     asked = items.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")).distinct()
     asked = stored(asked.withColumn("search", F.monotonically_increasing_id()), "searches")

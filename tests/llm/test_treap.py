@@ -9,7 +9,7 @@ from conftest import data_dir
 from corpus_rows import odd_rows, table
 from recordflow.llm import queries, treap
 
-TERM = re.compile(treap.TERM)
+TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 def plain_terms(text):
