@@ -27,6 +27,9 @@ CLEAN_FIELDS = [
 # Routes for application-log lines: output name and the case-sensitive word a line must contain.
 ROUTES = (("info", "INFO"), ("warn", "WARN"))
 
+# Start of an entry that has a logger and a time of day: time, level, logger.
+TIMED_ENTRY = r"^([0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9],[0-9]{3}) ([^ ]+) \[([^\]]+)\] - "
+
 # Host of an absolute URL in the referrer field, which is written in quotes.
 REFERRER_HOST_PATTERN = r'^"?[A-Za-z][A-Za-z0-9+.-]*://([^/"?#:]+)'
 
@@ -320,3 +323,29 @@ def error_traces(raw: DataFrame, level: str = "ERROR") -> DataFrame:
         *LINE_KEY, "logger", "message",
         F.coalesce("trace_lines", F.lit(0)).cast("int").alias("trace_lines"), "exception",
     )
+
+
+def traced_entries(raw: DataFrame) -> DataFrame:
+    """Each entry of an application log with the lines that continue it, and the lines before any entry.
+
+    Rows with ``ok`` have the entry's day, time, level, logger and message, the
+    number of its continuation lines and these lines joined by line feeds (null
+    if there are none). The others, each a line before its file's first entry,
+    have only ``value``. Every line is in exactly one row.
+    """
+    lines = raw.select(*LINE_KEY, "value").distinct()
+    time = F.when(F.col("value").rlike(TIMED_ENTRY), F.translate(F.substring("value", 1, 23), ",", ".").try_cast("timestamp_ntz"))
+    lines = lines.select(*LINE_KEY, "value", evaluated_once(time).alias("time"))
+    owned = fill_forward_in_chunks(lines, "file", "offset", F.when(F.col("time").isNotNull(), F.col("offset")), "owner")
+    more = F.when(F.col("time").isNull() & F.col("owner").isNotNull(), F.struct("offset", "value"))
+    # A line without an entry has no owner and stays a group of its own.
+    groups = owned.groupBy("file", F.coalesce("owner", "offset").alias("offset")).agg(
+        F.max("time").alias("time"), F.min_by("value", "offset").alias("value"), F.sort_array(F.collect_list(more)).alias("more")
+    )
+    ok = F.col("time").isNotNull()
+    part = lambda i: F.regexp_extract("value", TIMED_ENTRY, i)
+    return groups.select(
+        *LINE_KEY, ok.alias("ok"), F.when(~ok, F.col("value")).alias("value"), F.to_date("time").alias("day"), "time",
+        part(2).alias("level"), part(3).alias("logger"), F.substring("value", F.char_length(part(0)) + 1, F.char_length("value")).alias("message"),
+        F.size("more").cast("long").alias("trace_lines"), F.when(F.size("more") > 0, F.array_join("more.value", "\n")).alias("trace"),
+    )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.records import access_log_instant
 from recordflow.functions.text import base_name, evaluated_once, unsigned_long
+from recordflow.operators.logs import traced_entries
 from recordflow.plans.logs import ACCESS_TOKENS_SQL
 from recordflow.plans.traffic import VALID_TRAFFIC_SQL
 from recordflow.session import dataset_key, table_path, work_path
@@ -58,6 +59,24 @@ SELECT file, "offset", CAST(instant AS DATE) AS day, instant AS time, addr, null
 FROM g
 """
 
+APP_LOG_ENTRIES_LOAD_SQL = r"""
+WITH lines AS (SELECT DISTINCT file, "offset", value FROM app_log),
+timed AS (
+  SELECT *, CASE WHEN regexp_matches(value, '^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9],[0-9]{3} [^ ]+ \[[^\]]+\] - ')
+                 THEN TRY_CAST(replace(value[1:23], ',', '.') AS TIMESTAMP) END AS time
+  FROM lines),
+owned AS (
+  SELECT *, max(CASE WHEN time IS NOT NULL THEN "offset" END) OVER (PARTITION BY file ORDER BY "offset") AS owner FROM timed),
+traces AS (
+  SELECT file, owner, count(*) AS trace_lines, string_agg(value, chr(10) ORDER BY "offset") AS trace
+  FROM owned WHERE time IS NULL AND owner IS NOT NULL GROUP BY file, owner)
+SELECT o.file, o."offset", CAST(o.time AS DATE) AS day, o.time, split_part(o.value, ' ', 3) AS level,
+       regexp_extract(o.value, '^[^\[]* [^ ]+ [^ ]+ \[([^\]]+)\] - ', 1) AS logger,
+       o.value[strpos(o.value, '] - ') + 4:] AS message, coalesce(t.trace_lines, 0) AS trace_lines, t.trace
+FROM owned o LEFT JOIN traces t ON o.file = t.file AND o."offset" = t.owner
+WHERE o.time IS NOT NULL
+"""
+
 
 def land_folder(spark: SparkSession, folder: str, root: str, table: str) -> DataFrame:
     """Write the lines of all files under ``folder`` as line table ``table`` of tables folder ``root``.
@@ -85,9 +104,12 @@ def load_raw_folder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _write_load(parsed: DataFrame, columns: Sequence[str], base: str, partition: str | None = None) -> DataFrame:
-    """Write the rows of ``parsed`` that are ``ok`` and quarantine the others; counts come from the written files."""
+    """Write the rows of ``parsed`` that are ``ok`` and quarantine the others; counts come from the written files.
+
+    ``parsed`` holds no copies.
+    """
     spark = parsed.sparkSession
-    parsed = parsed.distinct().persist(StorageLevel.DISK_ONLY)
+    parsed = parsed.persist(StorageLevel.DISK_ONLY)
     rows = parsed.where("ok").select(*columns)
     # Rebalancing gives each day few files and still splits a very full one.
     writer = rows.hint("rebalance", partition).write.partitionBy(partition) if partition else rows.write
@@ -118,7 +140,7 @@ def traffic_records_load(spark: SparkSession, root: str, out: str | None = None)
         time.alias("time"), "phone", "device", "ip", "host", up.alias("up"), down.alias("down"),
     )
     columns = ["file", "offset", "time", "phone", "device", "ip", "host", "up", "down"]
-    return _write_load(parsed, columns, out or work_path(spark, "traffic_records_load", dataset_key(root)))
+    return _write_load(parsed.distinct(), columns, out or work_path(spark, "traffic_records_load", dataset_key(root)))
 
 
 def _request_fields(t: Column, quoted: Column) -> dict[str, Column]:
@@ -155,4 +177,15 @@ def access_log_warehouse_load(spark: SparkSession, root: str, out: str | None =
     names = parsed.schema["f"].dataType.names
     parsed = parsed.select("file", "offset", F.when(~ok, F.col("value")).alias("value"), ok.alias("ok"), "f.*")
     base = out or work_path(spark, "access_log_warehouse_load", dataset_key(root))
-    return _write_load(parsed, ["file", "offset", *names], base, partition="day")
+    return _write_load(parsed.distinct(), ["file", "offset", *names], base, partition="day")
+
+
+def app_log_entries_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every entry of the application logs with its stack trace, as a typed table by day in ``<out>/rows``.
+
+    Lines before a file's first entry go to ``<out>/quarantine``. A rerun
+    replaces both.
+    """
+    base = out or work_path(spark, "app_log_entries_load", dataset_key(root))
+    columns = ["file", "offset", "day", "time", "level", "logger", "message", "trace_lines", "trace"]
+    return _write_load(traced_entries(read_table(spark, root, "app_log")), columns, base, partition="day")

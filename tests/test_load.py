@@ -17,6 +17,7 @@ from textrules import file_lines
 TYPED = [
     (load.traffic_records_load, load.TRAFFIC_RECORDS_LOAD_SQL),
     (load.access_log_warehouse_load, load.ACCESS_LOG_WAREHOUSE_LOAD_SQL),
+    (load.app_log_entries_load, load.APP_LOG_ENTRIES_LOAD_SQL),
 ]
 
 
@@ -95,6 +96,25 @@ def test_requests_keep_their_inner_spaces(spark, scratch):
     assert os.path.isdir(scratch + "/out/rows/day=2026-03-06")
 
 
+def test_entries_keep_their_traces_and_every_line_is_accounted_for(spark, scratch):
+    # Lines made up for the test: impossible times, a bare start and an empty logger are no entries.
+    lines = [
+        "early", "2026-02-30 10:00:00,000 INFO [a] - no such day", "2026-03-01 10:00:00,007 WARN [a b] - x ] - y", " at z", "", "2026-03-01 10:00:60,000 INFO [a] - second",
+        "2026-03-01 24:00:00,000 INFO [a] - hour", "2026-03-01 10:00:00,008 INFO [] - logger", "2026-03-02 00:00:00,000 I [ü] - ", "2026-03-02 00:00:00,000 I [ü] -",
+    ]
+    rows = [("f", 100 * i, v) for i, v in enumerate(lines)] + [("f", 300, " at z"), ("g", 0, "2026-03-01 10:00:00,007 WARN [a b] - x ] - y")]
+    spark.createDataFrame(rows, "file string, offset long, value string").write.parquet(scratch + "/app_log.parquet")
+    for _ in range(2):
+        got = load.app_log_entries_load(spark, scratch, scratch + "/out").collect()
+    assert sorted((r["file"], r["offset"], str(r["time"]), *tuple(r)[4:]) for r in got) == [
+        ("f", 200, "2026-03-01 10:00:00.007000", "WARN", "a b", "x ] - y", 5, "\n".join(lines[3:8])),
+        ("f", 800, "2026-03-02 00:00:00", "I", "ü", "", 1, lines[9]),
+        ("g", 0, "2026-03-01 10:00:00.007000", "WARN", "a b", "x ] - y", 0, None),
+    ]
+    assert {tuple(r) for r in spark.read.parquet(scratch + "/out/quarantine").collect()} == {("f", 0, lines[0]), ("f", 100, lines[1])}
+    assert os.path.isdir(scratch + "/out/rows/day=2026-03-02")
+
+
 def test_search_scores_match_plain_python(spark):
     root = data_dir()
     docs: dict[str, Counter] = {}
