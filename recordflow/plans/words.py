@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import tokens
+from recordflow.operators import related as R
 from recordflow.operators import words as W
 from recordflow.session import dataset_key, work_path
 from recordflow.sinks.text import pack_files, write_delimited
@@ -183,3 +184,8 @@ def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
 def document_search(spark: SparkSession, root: str, searches: Sequence[str] = SEARCHES) -> DataFrame:
     """The ten most relevant text files for each search."""
     return W.search(read_table(spark, root, "text_files"), searches, 10)
+
+
+def related_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents most similar in wording to each text file, for 'more like this'."""
+    return R.related_documents(W.term_frequencies(_files(spark, root)))
