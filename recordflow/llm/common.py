@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.session import fresh_path
@@ -35,15 +35,27 @@ def blank_words(text: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(text, " "), ""), no_strings())
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, reader: SparkSession | None = None) -> DataFrame:
     """``df`` written once as Parquet under the shared work folder and read back.
 
     Later steps start from these files, so a lost executor costs a re-read and
-    not a recomputation.
+    not a recomputation. ``reader`` is the session that reads them, by default
+    that of ``df``.
     """
     path = fresh_path(df.sparkSession, "llm", name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
+
+
+def large_row_session(spark: SparkSession, rows: int = 4) -> SparkSession:
+    """A session beside ``spark`` that reads and passes on ``rows`` rows at a time.
+
+    By default thousands of rows are held together, which only suits small ones.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", rows)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    return session
 
 
 def with_row(df: DataFrame, **columns: Column) -> DataFrame:

@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.common import stored
+from recordflow.llm.common import large_row_session, stored
 
 # Every byte that is part of no term becomes a blank; capitals become small.
 _TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -220,7 +220,8 @@ def search(docs: DataFrame, items: DataFrame, most: int = 20, doc_id: str = "doc
     are ranked each; items equal in id and text count once.
 
     The whole table is indexed. Items are answered in blocks of a bounded
-    number of terms, so any number of them can be asked.
+    number of terms, so any number of them can be asked. A segment takes
+    megabytes, so a task holds only a few of its segments at once.
     """
     spark = docs.sparkSession
 
@@ -230,7 +231,7 @@ def search(docs: DataFrame, items: DataFrame, most: int = 20, doc_id: str = "doc
 
     sizes = docs.select(size(F.col(text)).alias("n"))
     n_docs, n_terms = sizes.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
-    segments = stored(index(docs, n_docs, n_terms, doc_id, text), "search_segments")
+    segments = stored(index(docs, n_docs, n_terms, doc_id, text), "search_segments", large_row_session(spark))
     asked = items.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")).distinct()
     asked = stored(asked.withColumn("search", F.monotonically_increasing_id()), "searches")
     blocks = 1 + asked.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] // (2 * TERMS_TOGETHER)
@@ -242,7 +243,7 @@ def search(docs: DataFrame, items: DataFrame, most: int = 20, doc_id: str = "doc
         df = held.join(F.broadcast(terms), "term", "left_semi").groupBy("term").agg(F.sum("df")).collect()
         weights = {bytes(t): term_weight(n_docs, n) for t, n in df}
         known = {s: Counter({t: n for t, n in c.items() if t in weights}) for s, c in searches.items()}
-        answers.append(_answer(segments, known, weights, most, kind))
+        answers.append(stored(_answer(segments, known, weights, most, kind), "search_answers", spark))
     found = reduce(DataFrame.unionByName, answers)
     rank = F.row_number().over(Window.partitionBy("search").orderBy(F.desc("score"), F.asc_nulls_last("id")))
     ranked = found.withColumn("rank", rank).where(F.col("rank") <= most)

@@ -70,6 +70,21 @@ def test_searches_in_several_blocks_give_the_same(spark, monkeypatch):
     assert sorted(treap.search(docs, items, 5).collect()) == whole and len(whole) == 45
 
 
+def test_a_task_holds_few_segments_at_once(spark, monkeypatch):
+    monkeypatch.setattr(treap, "SEGMENT_ROWS", 1)
+    held, answer = [], treap._answer
+
+    def watched(segments, *rest):
+        sizes = segments.coalesce(1).select("ids").mapInPandas(lambda frames: (f.assign(n=len(f))[["n"]] for f in frames), "n long")
+        held.extend(r["n"] for r in sizes.collect())
+        return answer(segments, *rest)
+
+    monkeypatch.setattr(treap, "_answer", watched)
+    found = treap.search(table(spark, odd_rows()), spark.createDataFrame([(1, "stone")], "item_id long, text string"))
+    assert len(held) > 50 and max(held) <= 4
+    assert found.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "stone")], "item_id long, text string")
     assert treap.search(table(spark, []), items).count() == 0
