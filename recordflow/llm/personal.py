@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.common import ascii_lower, blank_words, stored
+from recordflow.operators.joins import fits_broadcast
 
 KINDS = ("email", "ip", "card", "phone")
 # After an "@": at least two labels joined by dots.
@@ -40,7 +41,7 @@ CONTEXT_CHARS = 80
 MIN_SEEDS = 5
 MIN_TRUST = 0.8
 TOLERANCE = 1e-3
-PORTIONS = (4, 64)  # ends of the portions of texts that uses are counted in
+SENT_PATTERN_BYTES = 32 * 1024 * 1024  # patterns up to this size go to every task that counts their uses
 MOST_ROUNDS = 200
 
 SPANS = "array<struct<kind:int,start:int,end:int,value:string,pattern:string>>"
@@ -94,21 +95,10 @@ def _pattern(text: str, start: int) -> str | None:
 
 
 def _pattern_uses(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """(pattern, uses): how often the two words of each pattern (pattern, most) follow each other.
-
-    Texts are counted in disjoint portions, the smallest first. A pattern
-    that is found more than ``most`` times needs no exact number: the rest of
-    its uses is estimated from the portions that were counted.
-    """
-    part = F.pmod(F.xxhash64("text"), F.lit(PORTIONS[-1]))
-    counted = patterns.select("pattern", "most", F.lit(0).cast("long").alias("uses"), F.lit(0).alias("seen"))
-    for start, stop in zip((0, *PORTIONS), PORTIONS):
-        rare = F.col("uses") <= F.col("most")
-        found = _followers(texts.where((part >= start) & (part < stop))).join(counted.where(rare).select("pattern"), "pattern", "left_semi")
-        found = found.groupBy("pattern").agg(F.count(F.lit(1)).alias("more"))
-        both = counted.join(found, "pattern", "left").select("pattern", "most", (F.col("uses") + F.coalesce("more", F.lit(0))).alias("uses"), F.when(rare, stop).otherwise(F.col("seen")).alias("seen"))
-        counted = stored(both, "pattern_counts")
-    return counted.select("pattern", F.ceil(F.col("uses") * PORTIONS[-1] / F.col("seen")).cast("long").alias("uses"))
+    """(pattern, uses): how often the two words of each ``pattern`` follow each other in all ``texts``."""
+    wanted = F.broadcast(patterns) if fits_broadcast(patterns, ["pattern"], SENT_PATTERN_BYTES) else patterns
+    found = _followers(texts).join(wanted, "pattern", "left_semi").groupBy("pattern").agg(F.count(F.lit(1)).alias("uses"))
+    return patterns.join(found, "pattern", "left").select("pattern", F.coalesce("uses", F.lit(0)).cast("long").alias("uses"))
 
 
 def _followers(texts: DataFrame) -> DataFrame:
@@ -200,10 +190,8 @@ def trusted_patterns(texts: DataFrame, seen: DataFrame) -> DataFrame:
     uses = texts.sparkSession.createDataFrame([], "pattern string, uses long")
     while True:
         # Only patterns with enough known values and something new to tell matter.
-        able = values.join(known.withColumn("known", F.lit(1)), "value", "left").groupBy("pattern").agg(F.count("known").alias("known"), F.min("least").alias("least"), F.sum("n").alias("values"))
-        # A pattern used more often than this stays below the least trust even if all its values are known.
-        most = F.floor(F.col("values") / MIN_TRUST)
-        able = able.where((F.col("known") >= MIN_SEEDS) & (F.col("least") < 0)).select("pattern", most.alias("most"))
+        able = values.join(known.withColumn("known", F.lit(1)), "value", "left").groupBy("pattern").agg(F.count("known").alias("known"), F.min("least").alias("least"))
+        able = able.where((F.col("known") >= MIN_SEEDS) & (F.col("least") < 0)).select("pattern")
         able = stored(able.join(uses, "pattern", "left_anti"), "patterns")
         if able.isEmpty():
             return trust

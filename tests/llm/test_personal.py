@@ -98,3 +98,10 @@ def test_documents_keep_all_shaped_spans(spark):
         assert r["base_sha256"] == hashlib.sha256(named.encode()).hexdigest()
         assert [r[1 + k] for k in range(4)] == [sum(x[1] == k for x in want) for k in range(4)]
         assert set(filter(None, named.split(","))) <= set(r["spans"].split(","))
+
+
+def test_uses_are_counted_in_all_texts(spark):
+    texts = spark.createDataFrame([(i, f"Call me {i}: call me, you call.") for i in range(300)], "id long, text string")
+    patterns = spark.createDataFrame([("call me", 1), ("you call", 1), ("not there", 1)], "pattern string, most long")
+    uses = personal._pattern_uses(texts, patterns)
+    assert sorted(map(tuple, uses.collect())) == [("call me", 600), ("not there", 0), ("you call", 300)]
