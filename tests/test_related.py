@@ -2,8 +2,11 @@
 
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pytest
 
 from conftest import data_dir
@@ -54,3 +57,32 @@ def test_documents_alike_only_in_common_words_are_found(spark, monkeypatch):
     tf = spark.createDataFrame(rows, "word string, doc string, count long")
     check(related.related_documents(tf, 3).collect(), similarities(docs), 3)
     assert related.related_documents(tf.limit(0)).collect() == []
+
+
+def test_stored_data_grows_with_the_documents_and_not_with_their_pairs(spark):
+    # Texts made up for the test: all documents share common words.
+    random = np.random.default_rng(1)
+    docs = {f"document-{i}": Counter(f"w{w}" for w in random.integers(0, 40, 30)) for i in range(500)}
+    tf = spark.createDataFrame([(w, d, n) for d, c in docs.items() for w, n in c.items()], "word string, doc string, count long")
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    stored = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    before = stored()
+    check(related.related_documents(tf, 3).collect(), similarities(docs), 3)
+    assert stored() - before < 4 * len(docs) ** 2
+
+
+@pytest.mark.parametrize("most", [0, 0.4, 1])
+def test_blocks_compared_a_few_rows_at_a_time_keep_the_best(monkeypatch, most):
+    monkeypatch.setattr(related, "HELD", 60)
+    random = np.random.default_rng(2)
+    x = random.random((40, 12)) * (random.random((40, 12)) < 0.4) + np.eye(40, 12)
+    x[7] = x[3]
+    docs = pd.DataFrame({"block": np.arange(40) % 2, "doc": [f"d{i:02}" for i in range(40)], "id": [np.nonzero(r)[0] for r in x], "x": [r[r > 0] for r in x]})
+    for part, alone in ((docs, False), (docs[docs["block"] == 1], True)):
+        found = related._best_of_blocks(4, most)(part.assign(alone=alone).sample(frac=1, random_state=3))
+        assert len(found) == len(found.drop_duplicates(["doc", "related"]))
+        for i in part.index:
+            others = [j for j in part.index if j != i and (alone or docs["block"][j] != docs["block"][i])]
+            got = found[found["doc"] == docs["doc"][i]]
+            assert sorted(got["similarity"], reverse=True) == pytest.approx([s for s in sorted(x[others] @ x[i], reverse=True)[:4] if s > 0])
+            assert list(got["similarity"]) == pytest.approx([x[int(d[1:])] @ x[i] for d in got["related"]])
