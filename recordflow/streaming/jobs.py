@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.functions.records import access_log_fields, access_log_instant, epoch_seconds, traffic_fields
+from recordflow.functions.text import evaluated_once, tokens
 from recordflow.operators import logs as L
 from recordflow.operators import words as W
 from recordflow.operators.snapshots import SnapshotTable
@@ -109,6 +110,15 @@ def access_log_clean_stream(
     return run(parsed.writeStream.foreachBatch(write), checkpoint, **trigger)
 
 
+def request_times(raw: DataFrame) -> DataFrame:
+    """(file, offset, ts) of complete access-log lines with a well-formed request time; each line is parsed once."""
+    lines = raw.select("file", "offset", evaluated_once(tokens("value")).alias("t"))
+    p = access_log_fields("value", F.col("t"))
+    lines = lines.where(p["complete"])
+    instant = ntz_to_instant(access_log_instant(p["time_token"], p["zone_token"]))
+    return lines.select("file", "offset", evaluated_once(instant).alias("ts")).where(F.col("ts").isNotNull())
+
+
 def access_log_hourly_hits_stream(
     spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None, **trigger
 ) -> StreamingQuery:
@@ -119,13 +129,7 @@ def access_log_hourly_hits_stream(
     its state is dropped once the watermark passes. Each batch's changed
     hours replace their rows in the (hour, hits) table at ``table``.
     """
-    raw = read_landing(spark, landing, LINE_SCHEMA, files_per_batch)
-    p = access_log_fields("value")
-    lines = raw.select(
-        "file", "offset", p["complete"].alias("complete"),
-        access_log_instant(p["time_token"], p["zone_token"]).alias("instant"),
-    ).where(F.col("complete") & F.col("instant").isNotNull())
-    timed = lines.select("file", "offset", ntz_to_instant(F.col("instant")).alias("ts"))
+    timed = request_times(read_landing(spark, landing, LINE_SCHEMA, files_per_batch))
     deduped = timed.withWatermark("ts", ACCESS_LOG_LATENESS).dropDuplicates(["file", "offset", "ts"])
     hourly = deduped.groupBy(F.window("ts", "1 hour")).agg(F.count(F.lit(1)).alias("hits"))
     changed = hourly.select(instant_to_ntz(F.col("window.start")).alias("hour"), "hits")
@@ -137,7 +141,9 @@ def access_log_hourly_hits_stream(
         return current.join(updates.select("hour"), "hour", "left_anti").unionByName(updates)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
         t.merge(f"batch {batch_id}", batch, replace)
+        batch.unpersist()
 
     return run(changed.writeStream.outputMode("update").foreachBatch(write), checkpoint, **trigger)
 

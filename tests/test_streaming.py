@@ -46,3 +46,10 @@ def test_hourly_stream_keeps_late_lines_within_three_days(spark, scratch):
     rows = J.read_table_rows(spark, table, ["hour", "hits"], "hour timestamp_ntz, hits bigint").collect()
     got = sorted((r["hour"].day, r["hour"].hour, r["hits"]) for r in rows)
     assert got == [(5, 10, 2), (7, 13, 1), (9, 12, 1)]
+
+
+def test_request_times_split_each_line_once(spark, scratch):
+    _land(spark, scratch + "/in", [("f", 0, "short")])
+    times = J.request_times(spark.read.schema(J.LINE_SCHEMA).parquet(scratch + "/in"))
+    plan = times.groupBy("ts").count()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
