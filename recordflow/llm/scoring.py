@@ -89,7 +89,7 @@ class Model:
             grads[4] += e.sum(0)
             dh = e @ self.classes.T
         # Head words in the order of their class, so that each class is one slice.
-        order = np.argsort(cls, kind="stable")
+        order = np.argsort(cls.astype(np.uint16), kind="stable")
         cuts = np.searchsorted(cls[order], np.arange(heads + 1))
         order = order[: cuts[-1]]
         own, inside = h[order], np.empty((len(order), GROUP), h.dtype)
@@ -129,42 +129,62 @@ def new_model(head_counts: np.ndarray, ending_counts: np.ndarray) -> Model:
 
 def learn_window(model: Model, ids: np.ndarray, want: np.ndarray, h: np.ndarray, speeds: list[np.ndarray]) -> np.ndarray:
     """One step on a window (time by text; ``want`` is -1 past an end); returns the state to go on from."""
-    u, x = UNITS, model.inputs[ids] + model.gates
-    states = np.empty((len(ids) + 1, *h.shape), h.dtype)
-    zr, n, g = np.empty_like(x[..., : 2 * u]), np.empty_like(states[1:]), np.empty_like(states[1:])
-    states[0] = h
+    # Inside a window arrays are laid out by time, unit and text, so that each operation runs over whole rows of texts.
+    u, by_unit = UNITS, (0, 2, 1)
+    halved = np.repeat(np.float32([0.5, 1]), [2 * u, u])  # what the sigmoid of z and r does to its argument
+    x = np.multiply((model.inputs.take(ids, 0) + model.gates).transpose(by_unit), halved[:, None], order="C")
+    recurrent = np.ascontiguousarray((model.recurrent * halved).T)
+    states = np.empty((len(ids) + 1, u, len(h)), h.dtype)
+    zr, n, g = np.empty_like(x[:, : 2 * u]), np.empty_like(states[1:]), np.empty_like(states[1:])
+    states[0] = h.T
     for t in range(len(ids)):
-        through = states[t] @ model.recurrent
-        zr[t], g[t] = _sigmoid(x[t, :, : 2 * u] + through[:, : 2 * u]), through[:, 2 * u :]
-        n[t] = np.tanh(x[t, :, 2 * u :] + zr[t, :, u:] * g[t])
-        states[t + 1] = n[t] + zr[t, :, :u] * (states[t] - n[t])
-    z, r = zr[..., :u], zr[..., u:]
+        through = recurrent @ states[t]
+        np.tanh(np.add(x[t, : 2 * u], through[: 2 * u], out=zr[t]), out=zr[t])
+        zr[t] += 1
+        zr[t] *= 0.5
+        g[t] = through[2 * u :]
+        np.multiply(zr[t, u:], g[t], out=n[t])
+        n[t] += x[t, 2 * u :]
+        np.tanh(n[t], out=n[t])
+        np.subtract(states[t], n[t], out=states[t + 1])
+        states[t + 1] *= zr[t, :u]
+        states[t + 1] += n[t]
+    z, r = zr[:, :u], zr[:, u:]
     grads = [np.zeros_like(a) for a in model.arrays()]
     real = want >= 0
-    d_states = np.zeros_like(n)
-    d_states[real] = model.log_probs(states[1:][real], want[real], grads)
+    d_states = np.zeros((*ids.shape, u), h.dtype)
+    d_states[real] = model.log_probs(np.ascontiguousarray(states[1:].transpose(by_unit))[real], want[real], grads)
+    d_states = np.ascontiguousarray(d_states.transpose(by_unit))
     # What a change of the state does to each gate, for all times at once.
     to_n = (1 - z) * (1 - n * n)
-    factors = np.concatenate([(states[:-1] - n) * z * (1 - z), to_n * g * r * (1 - r), to_n * r], 2).reshape(*ids.shape, 3, u)
-    d, back = np.zeros_like(h), np.empty_like(x)
+    to_r = to_n * r
+    back = np.stack([(states[:-1] - n) * z * (1 - z), to_r * g * (1 - r), to_r], 1)
+    d = np.zeros_like(states[0])
     for t in range(len(ids) - 1, -1, -1):
         d_states[t] += d
-        back[t] = (factors[t] * d_states[t][:, None]).reshape(-1, 3 * u)
-        d = d_states[t] * z[t] + back[t] @ model.recurrent.T
-    grads[1] += states[:-1].reshape(-1, u).T @ back.reshape(-1, 3 * u)
-    back[..., 2 * u :] = d_states * to_n
-    pushed = back.reshape(-1, 3 * u)
-    grads[2] += pushed.sum(0)
-    order = np.argsort(ids, axis=None, kind="stable")
-    used, first = np.unique(ids.ravel()[order], return_index=True)
-    grads[0] = np.add.reduceat(pushed[order], first)
-    scale = 1 / np.sqrt(max(1, real.sum()))
+        back[t] *= d_states[t]
+        np.multiply(d_states[t], z[t], out=d)
+        d += model.recurrent @ back[t].reshape(3 * u, -1)
+    grads[1] += np.matmul(states[:-1], back.reshape(x.shape).transpose(by_unit)).sum(0)
+    np.multiply(d_states, to_n, out=back[:, 2])
+    pushed = np.ascontiguousarray(back.reshape(x.shape).transpose(by_unit)).reshape(-1, 3 * u)
+    grads[2] += back.sum((0, 3)).ravel()
+    read = ids.ravel().astype(np.uint16)  # short integers are sorted in linear time
+    order = np.argsort(read, kind="stable")
+    read = read[order]
+    first = np.flatnonzero(np.diff(read, prepend=-1))
+    used = read[first]
+    grads[0] = np.add.reduceat(pushed.take(order, 0), first)
+    scale = np.float32(1 / np.sqrt(max(1, real.sum())))  # a double would turn whole arrays into doubles
     for k, (a, g, speed) in enumerate(zip(model.arrays(), grads, speeds)):
-        at = used if k == 0 else slice(None)  # only the inputs that were read have a gradient
         g *= scale
-        speed[at] += g * g
-        a[at] -= RATE * g / np.sqrt(speed[at])
-    return states[-1]
+        if k:
+            speed += g * g
+            a -= RATE * g / np.sqrt(speed)
+        else:  # only the inputs that were read have a gradient
+            speed[used] = faster = speed.take(used, 0) + g * g
+            a[used] -= RATE * g / np.sqrt(faster)
+    return states[-1].T
 
 
 @dataclass(frozen=True)
